@@ -26,8 +26,9 @@ def drop_out_of_order(decoded: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
         Window.unboundedPreceding, -1
     )
     earlier = F.greatest(F.col("_before_max"), F.max("event_time").over(running))
-    keep = earlier.isNull() | (F.col("event_time") >= earlier)
-    return data.filter(keep).drop(BUCKET, "_before_max")
+    data = data.withColumn("_earlier", earlier)
+    keep = F.col("_earlier").isNull() | (F.col("event_time") >= F.col("_earlier"))
+    return data.filter(keep).drop(BUCKET, "_before_max", "_earlier")
 
 
 def latest_report(observations: DataFrame) -> DataFrame:

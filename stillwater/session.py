@@ -75,3 +75,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers (state functions run there).
+
+    When the package is installed on every node this is harmless; otherwise
+    the package is zipped once per session into the work root and added with
+    ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "pyfiles").replace("file:", "")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "stillwater.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -97,11 +97,12 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_messages(observations: DataFrame) -> DataFrame:
+def encode_messages(observations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Observations as keyed JSON payloads addressed to ``<STATION>-TXT``.
 
     Times are written with six fractional digits and a ``Z``; readings are
-    JSON numbers (doubles print exactly) and missing ones ``null``.
+    JSON numbers (doubles print exactly) and missing ones ``null``. Columns
+    named in ``keep`` are passed through.
     """
     time_text = iso_utc_micros(F.col("event_time"))
     payload = F.to_json(
@@ -118,6 +119,7 @@ def encode_messages(observations: DataFrame) -> DataFrame:
         F.encode(F.col("station_id"), "UTF-8").alias("key"),
         F.encode(payload, "UTF-8").alias("value"),
         F.concat(F.col("station_id"), F.lit("-TXT")).alias("topic"),
+        *[F.col(k) for k in keep],
     )
 
 
