@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stillwater.functions.frames import spread
 from stillwater.schema import FEED_LINE_SCHEMA, FILE_LISTING_SCHEMA, MANIFEST_SCHEMA, MESSAGE_SCHEMA
 
 STATION_FIELDS_SCHEMA = T.StructType(
@@ -36,10 +37,18 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+PARSED_TABLES = ("feed_lines", "messages")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet`` read with the table's declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """``<data_dir>/<name>.parquet`` read with the table's declared schema.
+
+    Station file lines and messages, whose parsing is CPU-bound, are spread
+    over all cores when the scan alone would use fewer partitions.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in PARSED_TABLES else df

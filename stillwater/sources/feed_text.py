@@ -20,13 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stillwater.functions.frames import rows_where
 from stillwater.functions.stations import station_id_from_path
 from stillwater.schema import CHANNELS, OBSERVATION_COLUMNS
 
 TOKENS_PER_REPORT = 19
 TIME_TOKENS = 5
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-READING_PATTERN = r"^(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))$"
 MISSING_MARKER = "MM"
 
 REASON_BLANK = "blank"
@@ -44,12 +43,6 @@ def is_header(line: Column) -> Column:
     return line.startswith("#")
 
 
-def _tokens(cleaned: Column) -> Column:
-    # rtrim removes only spaces, i.e. the one empty trailing token a split
-    # on single spaces would otherwise keep.
-    return F.split(F.rtrim(cleaned), " ")
-
-
 def _event_time(tokens: Column) -> Column:
     parts = [F.get(tokens, i).try_cast("int") for i in range(TIME_TOKENS)]
     return F.try_make_timestamp(
@@ -62,23 +55,30 @@ def _reading(token: Column) -> Column:
     return F.when(token != F.lit("NaN"), token.cast("double"))
 
 
+_INT = r"[+-]?[0-9]+"
+_NUM = r"(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
+# Whole-line checks on the cleaned, right-trimmed line (tokens are separated by
+# single spaces): at least 19 tokens; five integer tokens first; then 14
+# readings. Each is one compiled regular expression inside generated code.
+ENOUGH_TOKENS = r"^([^ ]* ){%d}" % (TOKENS_PER_REPORT - 1)
+TIME_TOKENS_OK = r"^(%s ){%d}" % (_INT, TIME_TOKENS)
+READINGS_OK = r"^([^ ]* ){%d}(%s ){%d}%s( |$)" % (TIME_TOKENS, _NUM, len(CHANNELS) - 1, _NUM)
+
+
 def _with_parse(lines: DataFrame) -> DataFrame:
     """Adds ``cleaned``, ``_tokens``, ``_time`` and ``reason`` (NULL when accepted)."""
-    cleaned = clean_line(F.col("line"))
-    df = lines.filter(~is_header(F.col("line"))).withColumn("cleaned", cleaned)
-    df = df.withColumn("_tokens", _tokens(F.col("cleaned")))
+    df = lines.filter(~is_header(F.col("line"))).withColumn("cleaned", clean_line(F.col("line")))
+    df = df.withColumn("_trimmed", F.rtrim("cleaned"))
+    df = df.withColumn("_tokens", F.split("_trimmed", " "))
     df = df.withColumn("_time", _event_time(F.col("_tokens")))
-    time_tokens_ok = F.forall(F.slice("_tokens", 1, TIME_TOKENS), lambda t: t.rlike(INTEGER_PATTERN))
-    readings_ok = F.forall(
-        F.slice("_tokens", TIME_TOKENS + 1, len(CHANNELS)), lambda t: t.rlike(READING_PATTERN)
-    )
+    trimmed = F.col("_trimmed")
     reason = (
-        F.when(F.col("cleaned").rlike("^ *$"), F.lit(REASON_BLANK))
-        .when(F.size("_tokens") < TOKENS_PER_REPORT, F.lit(REASON_TOO_FEW))
-        .when(~time_tokens_ok | F.col("_time").isNull(), F.lit(REASON_BAD_TIME))
-        .when(~readings_ok, F.lit(REASON_BAD_READING))
+        F.when(trimmed == "", F.lit(REASON_BLANK))
+        .when(~trimmed.rlike(ENOUGH_TOKENS), F.lit(REASON_TOO_FEW))
+        .when(~trimmed.rlike(TIME_TOKENS_OK) | F.col("_time").isNull(), F.lit(REASON_BAD_TIME))
+        .when(~trimmed.rlike(READINGS_OK), F.lit(REASON_BAD_READING))
     )
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).drop("_trimmed")
 
 
 def clean_feed_lines(lines: DataFrame) -> DataFrame:
@@ -105,9 +105,9 @@ def type_observations(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) ->
     ``seq`` is XXH64 (seed 42) of the cleaned line, a tie-breaker that is the
     same for the same report in every download and in every message.
     """
-    df = _with_parse(lines).filter(F.col("reason").isNull())
+    parsed = _with_parse(lines)
     cols = _observation_projection(F.col("_tokens"), F.col("cleaned"), F.col("_time"), F.col("path"))
-    return df.select(*cols, *[F.col(k) for k in keep])
+    return rows_where(parsed, F.col("reason").isNull(), cols + [F.col(k) for k in keep])
 
 
 def read_observations(lines: DataFrame) -> DataFrame:
@@ -115,22 +115,18 @@ def read_observations(lines: DataFrame) -> DataFrame:
     return type_observations(lines, keep=()).select(*OBSERVATION_COLUMNS)
 
 
+_REJECT_COLUMNS = ("line_id", "path", "line_no", "line", "reason")
+
+
 def rejected_feed_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines that cannot become observations, with the first failing reason."""
-    return _with_parse(lines).filter(F.col("reason").isNotNull()).select(
-        "line_id", "path", "line_no", "line", "reason"
-    )
+    parsed = _with_parse(lines)
+    return rows_where(parsed, F.col("reason").isNotNull(), [F.col(c) for c in _REJECT_COLUMNS])
 
 
 def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both outputs of one parse: (observations with line_id, quarantined lines)."""
-    parsed = _with_parse(lines)
-    accepted = parsed.filter(F.col("reason").isNull()).select(
-        *_observation_projection(F.col("_tokens"), F.col("cleaned"), F.col("_time"), F.col("path")),
-        "line_id",
-    )
-    rejected = parsed.filter(F.col("reason").isNotNull()).select("line_id", "path", "line_no", "line", "reason")
-    return accepted, rejected
+    return type_observations(lines), rejected_feed_lines(lines)
 
 
 def read_feed_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

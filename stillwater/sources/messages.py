@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillwater.functions.frames import rows_where
 from stillwater.functions.time import iso_utc_micros
 from stillwater.schema import CHANNELS, MESSAGE_SCHEMA, OBSERVATION_COLUMNS
 
@@ -70,31 +71,34 @@ def _with_payload(messages: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).withColumn("_event_time", event_time)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Accepted messages as observations plus ``topic, partition, offset, published_at``."""
-    df = _with_payload(messages).filter(F.col("reason").isNull())
+def _decoded_columns() -> list[Column]:
     def p(field: str) -> Column:
         return F.col(f"_p.{field}")
 
-    line_length = F.try_variant_get(p("line_length"), "$", "int")
-    return df.select(
+    return [
         F.variant_get(p("station_id"), "$", "string").alias("station_id"),
         F.col("_event_time").alias("event_time"),
-        line_length.alias("line_length"),
+        F.try_variant_get(p("line_length"), "$", "int").alias("line_length"),
         F.variant_get(p("seq"), "$", "bigint").alias("seq"),
         *[_number(p(c)).alias(c) for c in CHANNELS],
-        "topic",
-        "partition",
-        "offset",
+        F.col("topic"),
+        F.col("partition"),
+        F.col("offset"),
         F.col("timestamp").alias("published_at"),
-    )
+    ]
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Accepted messages as observations plus ``topic, partition, offset, published_at``."""
+    return rows_where(_with_payload(messages), F.col("reason").isNull(), _decoded_columns())
+
+
+_REJECT_COLUMNS = ("topic", "partition", "offset", "timestamp", "value", "reason")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot become observations, with the first failing reason."""
-    return _with_payload(messages).filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "value", "reason"
-    )
+    return rows_where(_with_payload(messages), F.col("reason").isNotNull(), [F.col(c) for c in _REJECT_COLUMNS])
 
 
 def encode_messages(observations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
