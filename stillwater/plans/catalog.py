@@ -69,3 +69,160 @@ def update_last_report(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = messages.decode_messages(read_table(spark, data_dir, "messages"))
     latest = arrival.latest_report(decoded.select(*OBSERVATION_COLUMNS))
     return cat.update_last_report(stored_catalog(spark, data_dir), latest)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over views named after the input tables.
+
+_FEEDS = "'ADCP', 'ADCP2', 'CWIND', 'DART', 'DATA_SPEC', 'DRIFT', 'HKP', 'OCEAN', 'RAIN', 'SPEC', 'SRAD', 'SUPL', 'SWDIR', 'SWR1', 'SWR2', 'TXT'"
+# Stored status descriptions and their codes.
+_STATUS_CASE = """CASE lower(trim({v}))
+      WHEN 'downloaded' THEN 'DOWNLOADED' WHEN 'kafkaloading' THEN 'LOADING'
+      WHEN 'kafkaloaded' THEN 'LOADED' WHEN 'sparkloadstaged' THEN 'STAGED'
+      WHEN 'sparkstreaming' THEN 'STREAMING' WHEN 'kafkaliveimport' THEN 'LIVE'
+      WHEN 'error' THEN 'ERROR' WHEN 'unsupported' THEN 'UNSUPPORTED' END"""
+
+STORED_CATALOG_SQL = f"""
+records AS (
+  SELECT station_id AS key,
+         max(CASE WHEN field = 'stationId' THEN value END) AS sid_raw,
+         max(CASE WHEN field = 'reportFrequencyMinutes' THEN value END) AS freq_raw,
+         max(CASE WHEN field = 'lastReport' THEN value END) AS last_raw,
+         count(*) FILTER (WHERE field = 'lastReport') AS has_last
+  FROM station_fields GROUP BY station_id
+),
+typed AS (
+  SELECT key, upper(trim(sid_raw)) AS station_id,
+         CASE WHEN regexp_full_match(trim(freq_raw), '[+-]?[0-9]+') THEN TRY_CAST(trim(freq_raw) AS INTEGER) END AS freq,
+         CASE WHEN has_last = 0 THEN TIMESTAMP '1970-01-01 00:00:00'
+              ELSE coalesce(try_strptime(trim(last_raw), '%Y-%m-%d %H:%M:%S.%f'),
+                            try_strptime(trim(last_raw), '%Y-%m-%d %H:%M:%S')) END AS last_report
+  FROM records
+),
+feed_rows AS (
+  SELECT station_id AS key, upper(trim(field)) AS feed, {_STATUS_CASE.format(v="value")} AS status,
+         trim(field) = upper(trim(field)) AS is_upper, field
+  FROM station_fields
+  WHERE upper(trim(field)) IN ({_FEEDS}) AND {_STATUS_CASE.format(v="value")} IS NOT NULL
+),
+feed_best AS (SELECT key, feed, arg_max(status, (is_upper, field)) AS status FROM feed_rows GROUP BY key, feed),
+feed_lists AS (SELECT key, list_sort(list(feed || '=' || status)) AS feeds FROM feed_best GROUP BY key),
+candidates AS (
+  SELECT t.key, t.station_id, t.freq, t.last_report, coalesce(f.feeds, []::VARCHAR[]) AS feeds,
+         row_number() OVER (PARTITION BY t.station_id ORDER BY (t.key = t.station_id) DESC, t.key DESC) AS rk
+  FROM typed t LEFT JOIN feed_lists f USING (key)
+  WHERE length(t.station_id) >= 4 AND t.freq IS NOT NULL
+),
+catalog AS (
+  SELECT station_id,
+         CASE WHEN regexp_matches(station_id, '^[0-9]{{2}}') THEN 'BUOY' ELSE 'CMAN' END AS station_kind,
+         freq AS report_frequency_minutes, last_report, feeds
+  FROM candidates WHERE rk = 1
+),
+catalog_feeds AS (
+  SELECT station_id, split_part(e, '=', 1) AS feed, split_part(e, '=', 2) AS status
+  FROM (SELECT station_id, unnest(feeds) AS e FROM catalog)
+)"""
+
+CATALOG_FROM_FIELDS_SQL = f"WITH {STORED_CATALOG_SQL}\nSELECT * FROM catalog"
+
+READ_STATIONS_SQL = f"""
+WITH {STORED_CATALOG_SQL}
+SELECT c.station_id, c.station_kind, c.report_frequency_minutes, c.last_report, f.status AS txt_status
+FROM catalog c LEFT JOIN catalog_feeds f ON f.station_id = c.station_id AND f.feed = 'TXT'
+"""
+
+FEEDS_BY_STATUS_SQL = f"""
+WITH {STORED_CATALOG_SQL}
+SELECT station_id, feed FROM catalog_feeds WHERE status = 'LOADED' AND feed = 'TXT'
+"""
+
+LOOKUP_FEED_STATUS_SQL = f"""
+WITH {STORED_CATALOG_SQL},
+requests AS (
+  SELECT DISTINCT upper(trim(station_id)) AS station_id, upper(trim(feed)) AS feed FROM manifest
+  WHERE station_id IS NOT NULL AND feed IS NOT NULL AND trim(station_id) <> '' AND trim(feed) <> ''
+)
+SELECT r.station_id, r.feed, f.status
+FROM requests r LEFT JOIN catalog_feeds f ON f.station_id = r.station_id AND f.feed = r.feed
+"""
+
+CLASSIFIED_STATIONS_SQL = """
+SELECT raw_id,
+       CASE WHEN length(upper(trim(raw_id))) >= 4 THEN upper(trim(raw_id)) END AS station_id,
+       CASE WHEN length(upper(trim(raw_id))) >= 4 THEN
+            CASE WHEN regexp_matches(upper(trim(raw_id)), '^[0-9]{2}') THEN 'BUOY' ELSE 'CMAN' END END AS station_kind,
+       coalesce(length(upper(trim(raw_id))) >= 4, false) AS valid
+FROM (SELECT DISTINCT station_id AS raw_id FROM status_changes)
+"""
+
+_DISK_CATALOG_SQL = """
+disk AS (
+  SELECT DISTINCT upper(split_part(name, '.', 1)) AS station_id FROM feed_files
+  WHERE NOT is_dir AND len(string_split(path, '/')) = 3 AND strpos(name, '.') > 0
+    AND upper(substr(name, strpos(name, '.') + 1)) = 'TXT'
+    AND lower(split_part(name, '.', 1)) <> 'ship_obs' AND length(split_part(name, '.', 1)) >= 4
+),
+disk_catalog AS (
+  SELECT station_id, CASE WHEN regexp_matches(station_id, '^[0-9]{2}') THEN 'BUOY' ELSE 'CMAN' END AS station_kind,
+         0 AS report_frequency_minutes, TIMESTAMP '1970-01-01 00:00:00' AS last_report, ['TXT=DOWNLOADED'] AS feeds
+  FROM disk
+)"""
+
+BOOTSTRAP_CATALOG_SQL = f"WITH {_DISK_CATALOG_SQL}\nSELECT * FROM disk_catalog"
+
+RECONCILED_CATALOG_SQL = f"""
+WITH {STORED_CATALOG_SQL}, {_DISK_CATALOG_SQL}
+SELECT coalesce(c.station_id, d.station_id) AS station_id,
+       CASE WHEN c.station_id IS NOT NULL THEN c.station_kind ELSE d.station_kind END AS station_kind,
+       CASE WHEN c.station_id IS NOT NULL THEN c.report_frequency_minutes ELSE d.report_frequency_minutes END
+         AS report_frequency_minutes,
+       CASE WHEN c.station_id IS NOT NULL THEN c.last_report ELSE d.last_report END AS last_report,
+       CASE WHEN c.station_id IS NOT NULL THEN c.feeds ELSE d.feeds END AS feeds,
+       CASE WHEN c.station_id IS NOT NULL AND d.station_id IS NOT NULL THEN 'kept'
+            WHEN d.station_id IS NOT NULL THEN 'added' ELSE 'removed' END AS action
+FROM catalog c FULL JOIN disk_catalog d ON c.station_id = d.station_id
+"""
+
+UPSERTED_STATIONS_SQL = f"""
+WITH {STORED_CATALOG_SQL}, {_DISK_CATALOG_SQL}
+SELECT coalesce(d.station_id, c.station_id) AS station_id,
+       coalesce(d.station_kind, c.station_kind) AS station_kind,
+       CASE WHEN d.station_id IS NOT NULL THEN d.report_frequency_minutes ELSE c.report_frequency_minutes END
+         AS report_frequency_minutes,
+       CASE WHEN d.station_id IS NOT NULL THEN d.last_report ELSE c.last_report END AS last_report,
+       CASE WHEN d.station_id IS NULL THEN c.feeds WHEN c.station_id IS NULL THEN d.feeds
+            ELSE list_sort(list_concat(
+                   list_filter(c.feeds, lambda e: NOT list_contains(
+                       list_transform(d.feeds, lambda x: split_part(x, '=', 1)), split_part(e, '=', 1))),
+                   d.feeds)) END AS feeds
+FROM catalog c FULL JOIN disk_catalog d ON c.station_id = d.station_id
+"""
+
+DELETED_STATIONS_SQL = f"""
+WITH {STORED_CATALOG_SQL},
+retired AS (SELECT DISTINCT upper(trim(station_id)) AS station_id FROM retirements)
+SELECT count(*) FILTER (WHERE r.station_id IS NOT NULL) AS deleted,
+       count(*) FILTER (WHERE r.station_id IS NULL) AS remaining
+FROM catalog c LEFT JOIN retired r USING (station_id)
+"""
+
+UPDATED_FEED_STATUS_SQL = f"""
+WITH {STORED_CATALOG_SQL},
+changes AS (
+  SELECT change_id, upper(trim(station_id)) AS station_id, upper(trim(feed)) AS feed,
+         {_STATUS_CASE.format(v="status")} AS status, timezone('UTC', changed_at) AS changed_at
+  FROM status_changes
+),
+applying AS (
+  SELECT x.* FROM changes x JOIN catalog c USING (station_id)
+  WHERE x.feed IN ({_FEEDS}) AND x.status IS NOT NULL
+),
+latest AS (
+  SELECT station_id, feed, arg_max(status, (changed_at, change_id)) AS status, max(changed_at) AS changed_at
+  FROM applying GROUP BY station_id, feed
+)
+SELECT coalesce(l.station_id, f.station_id) AS station_id, coalesce(l.feed, f.feed) AS feed,
+       coalesce(l.status, f.status) AS status, l.changed_at
+FROM catalog_feeds f FULL JOIN latest l ON f.station_id = l.station_id AND f.feed = l.feed
+"""

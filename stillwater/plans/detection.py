@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stillwater.operators import context, merge, profile, snapshot, transitions
+from stillwater.plans.ingest import FEED_LINE_PARSE_SQL
 from stillwater.plans.tables import read_table
 from stillwater.sources import feed_text
 
@@ -86,3 +87,61 @@ def revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "feed_lines")
     typed = feed_text.type_observations(lines, keep=("path", "file_modified_at"))
     return merge.revised_reports(typed)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the profiles whose result does not depend on the seq hash.
+
+_CH = (
+    "wind_direction", "wind_speed", "gust_speed", "wave_height", "dominant_wave_period", "average_wave_period",
+    "mean_wave_direction", "sea_level_pressure", "air_temp", "water_surface_temp", "dew_point_temp",
+    "visibility", "pressure_tendency", "tide",
+)
+
+
+def _distinct_reports_sql() -> str:
+    return f"""{FEED_LINE_PARSE_SQL},
+distinct_reports AS (SELECT DISTINCT station_id, event_time, {", ".join(_CH)} FROM parsed_observations)"""
+
+
+CHANNEL_COVERAGE_SQL = f"""
+WITH {_distinct_reports_sql()},
+per_station AS (
+  SELECT station_id, count(*) AS reports, {", ".join(f"count({c}) AS {c}" for c in _CH)}
+  FROM distinct_reports GROUP BY station_id
+)
+SELECT station_id, channel, reports, readings, readings = 0 AS never_reports
+FROM (UNPIVOT per_station ON {", ".join(_CH)} INTO NAME channel VALUE readings)
+"""
+
+REPORT_FREQUENCY_SQL = f"""
+WITH {_distinct_reports_sql()},
+times AS (SELECT DISTINCT station_id, event_time FROM distinct_reports),
+gaps AS (
+  SELECT station_id,
+         CAST(floor(epoch(event_time - lag(event_time) OVER (PARTITION BY station_id ORDER BY event_time)) / 60)
+              AS BIGINT) AS gap
+  FROM times
+),
+positive AS (
+  SELECT station_id, gap,
+         row_number() OVER (PARTITION BY station_id ORDER BY gap) AS k,
+         count(*) OVER (PARTITION BY station_id) AS n
+  FROM gaps WHERE gap > 0
+),
+medians AS (SELECT station_id, any_value(n) AS gaps, max(gap) FILTER (WHERE k = CAST(ceil(n / 2.0) AS BIGINT)) AS m
+            FROM positive GROUP BY station_id)
+SELECT s.station_id, coalesce(m.gaps, 0) AS gaps, CAST(coalesce(m.m, 0) AS INTEGER) AS report_frequency_minutes
+FROM (SELECT DISTINCT station_id FROM times) s LEFT JOIN medians m USING (station_id)
+"""
+
+REVISED_REPORTS_SQL = f"""
+WITH {FEED_LINE_PARSE_SQL}
+SELECT station_id, event_time,
+       CAST(count(DISTINCT concat_ws(',', {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'MM')" for c in _CH)})) AS INTEGER)
+         AS versions,
+       CAST(count(DISTINCT path) AS INTEGER) AS files,
+       min(file_modified_at) AS first_seen, max(file_modified_at) AS last_seen
+FROM parsed_observations GROUP BY station_id, event_time
+HAVING count(DISTINCT concat_ws(',', {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'MM')" for c in _CH)})) >= 2
+"""

@@ -56,3 +56,116 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.route_topics(read_table(spark, data_dir, "manifest"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what some of these queries return, over views named after
+# the input tables. Tests compare the Spark results with them.
+
+_NUM_RE = r"(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
+_CHANNEL_NAMES = (
+    "wind_direction", "wind_speed", "gust_speed", "wave_height", "dominant_wave_period", "average_wave_period",
+    "mean_wave_direction", "sea_level_pressure", "air_temp", "water_surface_temp", "dew_point_temp",
+    "visibility", "pressure_tendency", "tide",
+)
+_TIME_PARTS = ", ".join(f"TRY_CAST(tok[{i}] AS INTEGER)" for i in range(1, 6))
+
+FEED_LINE_PARSE_SQL = f"""
+cleaned_lines AS (
+  SELECT line_id, path, line_no, line, file_modified_at,
+         regexp_replace(replace(line, 'MM', 'NaN'), ' {{2,}}', ' ', 'g') AS cleaned
+  FROM feed_lines WHERE NOT starts_with(line, '#')
+),
+tokenised AS (
+  SELECT *, rtrim(cleaned, ' ') AS t, string_split(rtrim(cleaned, ' '), ' ') AS tok FROM cleaned_lines
+),
+judged AS (
+  SELECT *,
+    CASE WHEN t = '' THEN 'blank'
+         WHEN NOT regexp_matches(t, '^([^ ]* ){{18}}') THEN 'too_few_tokens'
+         WHEN NOT regexp_matches(t, '^([+-]?[0-9]+ ){{5}}')
+              OR try(make_timestamp({_TIME_PARTS}, 0)) IS NULL THEN 'bad_time'
+         WHEN NOT regexp_matches(t, '^([^ ]* ){{5}}({_NUM_RE} ){{13}}{_NUM_RE}( |$)') THEN 'bad_reading'
+    END AS reason
+  FROM tokenised
+),
+parsed_observations AS (
+  SELECT upper(split_part(regexp_extract(path, '[^/]*$'), '.', 1)) AS station_id,
+         make_timestamp({_TIME_PARTS}, 0) AS event_time,
+         CAST(length(cleaned) AS INTEGER) AS line_length,
+         {", ".join(f"CASE WHEN tok[{6 + i}] <> 'NaN' THEN CAST(tok[{6 + i}] AS DOUBLE) END AS {c}"
+                    for i, c in enumerate(_CHANNEL_NAMES))},
+         path, timezone('UTC', file_modified_at) AS file_modified_at, line_id
+  FROM judged WHERE reason IS NULL
+)"""
+
+CLEANED_FEED_LINES_SQL = f"""
+WITH {FEED_LINE_PARSE_SQL}
+SELECT line_id, path, line_no, cleaned FROM cleaned_lines
+"""
+
+REJECTED_FEED_LINES_SQL = f"""
+WITH {FEED_LINE_PARSE_SQL}
+SELECT line_id, path, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+_FEEDS_SQL_LIST = "'ADCP', 'ADCP2', 'CWIND', 'DART', 'DATA_SPEC', 'DRIFT', 'HKP', 'OCEAN', 'RAIN', 'SPEC', 'SRAD', 'SUPL', 'SWDIR', 'SWR1', 'SWR2', 'TXT'"
+
+
+def _inventory_sql(feeds: str) -> str:
+    return f"""
+inventory AS (
+  SELECT upper(split_part(name, '.', 1)) AS station_id,
+         upper(substr(name, strpos(name, '.') + 1)) AS feed,
+         path, size_bytes, timezone('UTC', modified_at) AS modified_at
+  FROM feed_files
+  WHERE NOT is_dir AND len(string_split(path, '/')) = 3 AND strpos(name, '.') > 0
+    AND upper(substr(name, strpos(name, '.') + 1)) IN ({feeds})
+    AND lower(split_part(name, '.', 1)) <> 'ship_obs'
+    AND length(split_part(name, '.', 1)) >= 4
+)"""
+
+
+TEXT_INVENTORY_SQL = _inventory_sql("'TXT'")
+ALL_FEEDS_INVENTORY_SQL = _inventory_sql(_FEEDS_SQL_LIST)
+
+FEED_FILE_INVENTORY_SQL = f"""
+WITH {TEXT_INVENTORY_SQL}
+SELECT station_id, feed, path, size_bytes, modified_at FROM inventory
+"""
+
+FEED_FORMAT_CENSUS_SQL = f"""
+WITH {ALL_FEEDS_INVENTORY_SQL}
+SELECT feed, count(*) AS files, count(DISTINCT station_id) AS stations FROM inventory GROUP BY feed
+"""
+
+FEEDS_PER_STATION_SQL = f"""
+WITH {ALL_FEEDS_INVENTORY_SQL}
+SELECT station_id, list_sort(list(DISTINCT feed)) AS feeds FROM inventory GROUP BY station_id
+"""
+
+MANIFEST_REQUESTS_SQL = """
+requests AS (
+  SELECT DISTINCT upper(trim(station_id)) AS station_id, upper(trim(feed)) AS feed FROM manifest
+  WHERE station_id IS NOT NULL AND feed IS NOT NULL AND trim(station_id) <> '' AND trim(feed) <> ''
+)"""
+
+RESOLVED_FEED_FILES_SQL = f"""
+WITH {ALL_FEEDS_INVENTORY_SQL}, {MANIFEST_REQUESTS_SQL},
+latest AS (
+  SELECT station_id, feed, arg_max(path, (modified_at, path)) AS path, max(modified_at) AS modified_at
+  FROM inventory GROUP BY station_id, feed
+)
+SELECT r.station_id, r.feed, l.path, l.modified_at
+FROM requests r LEFT JOIN latest l ON r.station_id = l.station_id AND r.feed = l.feed
+"""
+
+MANIFEST_ROWS_SQL = "SELECT station_id, feed FROM manifest"
+
+ROUTED_TOPICS_SQL = f"""
+SELECT DISTINCT upper(trim(station_id)) || '-' || upper(trim(feed)) AS topic,
+       upper(trim(station_id)) AS station_id, upper(trim(feed)) AS feed
+FROM manifest
+WHERE station_id IS NOT NULL AND feed IS NOT NULL AND trim(station_id) <> '' AND trim(feed) <> ''
+  AND upper(trim(feed)) IN ({_FEEDS_SQL_LIST})
+"""
