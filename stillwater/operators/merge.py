@@ -22,10 +22,11 @@ def merge_observations(observations: DataFrame) -> DataFrame:
     distinct report about once per input split.
     """
     keys = ["station_id", "event_time", *CHANNELS]
-    first = F.min(F.struct("seq", "line_length")).alias("_first")
-    return observations.groupBy(*keys).agg(first).select(
-        "station_id", "event_time", "_first.line_length", "_first.seq", *CHANNELS
+    # min_by keeps a fixed-width buffer, so this plans as a hash aggregate.
+    grouped = observations.groupBy(*keys).agg(
+        F.min_by("line_length", "seq").alias("line_length"), F.min("seq").alias("seq")
     )
+    return grouped.select(*OBSERVATION_COLUMNS)
 
 
 def order_observations(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
