@@ -28,7 +28,6 @@ from stillwater.operators.history import (
     with_bucket_prefix,
     with_history,
 )
-from stillwater.operators.merge import order_observations
 from stillwater.schema import CHANNELS, OBSERVATION_COLUMNS
 
 
@@ -36,15 +35,29 @@ def _prev(c: str, w) -> F.Column:
     return F.lag(c).over(w)
 
 
-def report_transitions(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Every report with sorted ``interrupted`` and ``recovered`` channel lists."""
+def report_transitions(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                       with_positions: bool = False) -> DataFrame:
+    """Every report with sorted ``interrupted`` and ``recovered`` channel lists.
+
+    With ``with_positions`` it also carries ``position`` (1 = oldest) and
+    ``recency`` (1 = newest) within the station, computed in the same window
+    pass from per-day report counts.
+    """
     hist = with_history(merged, 1, bucket_seconds=bucket_seconds)
     w = bucket_window()
     has_prev = F.lag("event_time").over(w).isNotNull()
     interrupted = channel_names_where(lambda c: F.col(c).isNull() & _prev(c, w).isNotNull())
     recovered = channel_names_where(lambda c: F.col(c).isNotNull() & _prev(c, w).isNull() & has_prev)
+    extra = []
+    if with_positions:
+        hist = with_bucket_prefix(hist, {"n": F.count_if(~F.col(CARRY))}, already_bucketed=True)
+        own = F.sum(F.when(~F.col(CARRY), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        extra = [
+            (F.col("_before_n") + own).cast("long").alias("position"),
+            (F.col("_after_n") + F.col("_in_n") - own + 1).cast("long").alias("recency"),
+        ]
     return (
-        hist.select(*OBSERVATION_COLUMNS, CARRY, interrupted.alias("interrupted"), recovered.alias("recovered"))
+        hist.select(*OBSERVATION_COLUMNS, CARRY, interrupted.alias("interrupted"), recovered.alias("recovered"), *extra)
         .filter(~F.col(CARRY))
         .drop(CARRY)
     )
@@ -90,16 +103,15 @@ def channel_outage_spans(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET
 
     ``missing_reports`` counts the station's reports from the interrupt up to
     (not including) the recovery, or to the end of history when still open.
-    Interrupts and recoveries of a channel alternate, so the transition after
-    an interrupt is its recovery.
+    A channel's interrupts and recoveries alternate, so the transition ranked
+    right after an interrupt is its recovery. Transitions are ranked per
+    (station, channel) from per-day counts plus a row number inside the day,
+    and paired by an equi-join on (station, channel, rank + 1), so no task
+    holds a channel's whole history.
     """
-    transitions = report_transitions(merged, bucket_seconds).filter(
+    t = report_transitions(merged, bucket_seconds, with_positions=True).filter(
         (F.size("interrupted") > 0) | (F.size("recovered") > 0)
     )
-    positions = order_observations(merged, bucket_seconds)
-    t = transitions.select("station_id", "event_time", "seq", "interrupted", "recovered").join(
-        positions, ["station_id", "event_time", "seq"]
-    )
     events = t.select(
         "station_id", "event_time", "seq", "position", "recency",
         F.explode(
@@ -109,23 +121,25 @@ def channel_outage_spans(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET
             )
         ).alias("_t"),
     ).select("station_id", "event_time", "seq", "position", "recency", "_t.channel", "_t.kind")
-    w = Window.partitionBy("station_id", "channel").orderBy("event_time", "seq")
-    nxt = F.lead(F.struct("kind", "event_time", "seq", "position")).over(w)
-    spans = events.withColumn("_next", nxt).filter(F.col("kind") == "i")
-    end_ok = F.col("_next.kind") == "r"
-    end_time = F.when(end_ok, F.col("_next.event_time"))
-    end_seq = F.when(end_ok, F.col("_next.seq"))
-    missing = F.when(end_ok, F.col("_next.position") - F.col("position")).otherwise(F.col("recency"))
-    minutes = F.floor((F.unix_micros(end_time) - F.unix_micros(F.col("event_time"))) / F.lit(60_000_000))
+    keys = ("station_id", "channel")
+    ranked = with_bucket_prefix(events, {"n": F.count(F.lit(1))}, keys=keys, bucket_seconds=bucket_seconds)
+    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy("event_time", "seq")
+    ranked = ranked.withColumn("_rank", F.col("_before_n") + F.row_number().over(in_bucket))
+    starts = ranked.filter(F.col("kind") == "i").select(
+        "station_id", "channel", F.col("event_time").alias("start_time"), F.col("seq").alias("start_seq"),
+        "position", "recency", (F.col("_rank") + 1).alias("_next"),
+    )
+    ends = ranked.filter(F.col("kind") == "r").select(
+        "station_id", "channel", F.col("_rank").alias("_next"), F.col("event_time").alias("end_time"),
+        F.col("seq").alias("end_seq"), F.col("position").alias("_end_position"),
+    )
+    spans = starts.join(ends, ["station_id", "channel", "_next"], "left")
+    closed = F.col("end_time").isNotNull()
+    missing = F.when(closed, F.col("_end_position") - F.col("position")).otherwise(F.col("recency"))
+    minutes = F.floor((F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(60_000_000))
     return spans.select(
-        "station_id",
-        "channel",
-        F.col("event_time").alias("start_time"),
-        F.col("seq").alias("start_seq"),
-        end_time.alias("end_time"),
-        end_seq.alias("end_seq"),
-        missing.cast("long").alias("missing_reports"),
-        minutes.cast("long").alias("minutes"),
+        "station_id", "channel", "start_time", "start_seq", "end_time", "end_seq",
+        missing.cast("long").alias("missing_reports"), minutes.cast("long").alias("minutes"),
     )
 
 
