@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stillwater.operators import arrival
 from stillwater.operators import catalog as cat
 from stillwater.plans.tables import read_table
 from stillwater.schema import OBSERVATION_COLUMNS
+from stillwater.session import new_work_dir
+from stillwater.sinks.catalog_store import write_catalog
 from stillwater.sources import files, manifest, messages
 
 
@@ -45,7 +48,18 @@ def lookup_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.update_feed_status(stored_catalog(spark, data_dir), read_table(spark, data_dir, "status_changes"))
+    """Feed statuses after the requested changes.
+
+    Writes the updated catalog (store field form) and the ignored changes,
+    with their reasons, under a new folder; the stored catalog is untouched.
+    """
+    catalog = stored_catalog(spark, data_dir)
+    changes = read_table(spark, data_dir, "status_changes")
+    out = new_work_dir(spark, "update-feed-status")
+    updated = cat.update_feed_status(catalog, changes)
+    write_catalog(cat.catalog_with_feed_status(catalog, updated), f"{out}/catalog")
+    cat.ignored_status_changes(changes, catalog).write.mode("errorifexists").parquet(f"{out}/ignored_changes")
+    return updated
 
 
 def feeds_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,18 +71,27 @@ def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.reconcile_catalog(stored_catalog(spark, data_dir), disk_catalog(spark, data_dir))
+    """Catalog stations labelled added, kept or removed; the new catalog (without removed) is written."""
+    actions = cat.reconcile_catalog(stored_catalog(spark, data_dir), disk_catalog(spark, data_dir))
+    new_catalog = actions.filter(F.col("action") != "removed").drop("action")
+    write_catalog(new_catalog, f"{new_work_dir(spark, 'reconcile-catalog')}/catalog")
+    return actions
 
 
 def delete_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, counts = cat.delete_stations(stored_catalog(spark, data_dir), read_table(spark, data_dir, "retirements"))
+    """Counts of deleted and remaining stations; the catalog without them is written."""
+    remaining, counts = cat.delete_stations(stored_catalog(spark, data_dir), read_table(spark, data_dir, "retirements"))
+    write_catalog(remaining, f"{new_work_dir(spark, 'delete-stations')}/catalog")
     return counts
 
 
 def update_last_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog with each station's latest reported time, written with a single last-report field."""
     decoded = messages.decode_messages(read_table(spark, data_dir, "messages"))
     latest = arrival.latest_report(decoded.select(*OBSERVATION_COLUMNS))
-    return cat.update_last_report(stored_catalog(spark, data_dir), latest)
+    updated = cat.update_last_report(stored_catalog(spark, data_dir), latest)
+    write_catalog(updated, f"{new_work_dir(spark, 'update-last-report')}/catalog")
+    return updated
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from stillwater.plans.tables import read_table
 from stillwater.schema import FEED_TYPES
+from stillwater.session import new_work_dir
 from stillwater.sources import feed_text, files, manifest
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_text.read_observations(read_table(spark, data_dir, "feed_lines"))
+    """Observations of every accepted line; rejected lines are written to a quarantine table first."""
+    lines = read_table(spark, data_dir, "feed_lines")
+    quarantine = f"{new_work_dir(spark, 'read-observations')}/rejected_lines"
+    feed_text.rejected_feed_lines(lines).write.mode("errorifexists").parquet(quarantine)
+    return feed_text.read_observations(lines)
 
 
 def clean_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,11 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return manifest.route_topics(read_table(spark, data_dir, "manifest"))
+    """Topics to subscribe to; invalid manifest rows are written to a table of their own."""
+    rows = read_table(spark, data_dir, "manifest")
+    rejected = f"{new_work_dir(spark, 'route-topics')}/rejected_manifest_rows"
+    manifest.rejected_manifest_rows(rows).write.mode("errorifexists").parquet(rejected)
+    return manifest.route_topics(rows)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -43,6 +43,29 @@ def _await(*running) -> None:
             raise q.exception()
 
 
+def _drain(*running, idle_batches: int = 0, timeout_s: float = 60.0) -> None:
+    """Lets processing-time queries handle all available input, then stops them.
+
+    ``idle_batches`` waits for that many further batches without input, which
+    is when event-time timeouts and watermarks are applied.
+    """
+    import time
+
+    for q in running:
+        q.processAllAvailable()
+    for q in running:
+        if idle_batches:
+            start = time.monotonic()
+            while time.monotonic() - start < timeout_s:
+                idle = [p for p in q.recentProgress if p["numInputRows"] == 0]
+                if len(idle) >= idle_batches:
+                    break
+                time.sleep(0.5)
+        q.stop()
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def _to_files(df: DataFrame, root: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
     writer = df.writeStream.format(fmt).option("checkpointLocation", f"{root}/_checkpoint").outputMode("append")
     if partition_by:
@@ -81,7 +104,10 @@ def stream_interrupt_context(spark: SparkSession, data_dir: str) -> DataFrame:
     def source() -> DataFrame:
         return message_source(spark, data_dir, topics)
 
-    _await(*monitor.start_monitor(spark, source, paths, block_trigger=None, alert_trigger=None))
+    running = monitor.start_monitor(spark, source, paths, block_trigger=None)
+    blocks, alerts, quarantine = running
+    _await(blocks, quarantine)
+    _drain(alerts)
     out = spark.read.schema(stateful.BLOCK_DDL).option("basePath", paths.blocks).orc(paths.blocks)
     final = newest_revision(out, ["station_id", "event_time", "seq"])
     return final.select(
@@ -104,14 +130,17 @@ def stream_active_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expired-state rows of stations idle for 6 hours of event time behind the watermark."""
     root = new_work_dir(spark, "stream-expiry")
-    _to_files(queries.station_expiry(queries.decoded_stream(message_source(spark, data_dir))), root)
+    expired = queries.station_expiry(queries.decoded_stream(message_source(spark, data_dir)))
+    writer = expired.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoint")
+    _drain(writer.trigger(processingTime="1 second").start(f"{root}/out"), idle_batches=1)
     return spark.read.schema(queries.EXPIRY_DDL).parquet(f"{root}/out")
 
 
 def _alerts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     paths = monitor.MonitorPaths(new_work_dir(spark, f"alerts-{kind}"))
-    _await(monitor.start_alert_query(message_source(spark, data_dir), paths, processing_time=None))
+    _drain(monitor.start_alert_query(message_source(spark, data_dir), paths))
     path = paths.interrupt_alerts if kind == "interrupted" else paths.recovery_alerts
     schema = stateful.SNAPSHOT_DDL + ", alert string, batch_id bigint"
     try:
