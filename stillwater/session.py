@@ -93,8 +93,14 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles").replace("file:", "")
-    os.makedirs(target, exist_ok=True)
+    root = work_root(spark)
+    if root.startswith("file:") or root.startswith("/"):
+        target = new_work_dir(spark, "pyfiles").replace("file:", "")
+        os.makedirs(target, exist_ok=True)
+    else:
+        # addPyFile serves the archive to executors from the driver, so a
+        # driver-side folder is enough when the work root is remote storage.
+        target = tempfile.mkdtemp(prefix="stillwater-pyfiles-")
     archive = os.path.join(target, "stillwater.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, names in os.walk(package_dir):
