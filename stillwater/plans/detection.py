@@ -83,6 +83,11 @@ def report_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.report_frequency(merged_file_reports(spark, data_dir))
 
 
+def station_outage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station health from the file reports: outage counts, lost reports, channels down now."""
+    return profile.station_outage_summary(transitions.channel_outage_spans(merged_file_reports(spark, data_dir)))
+
+
 def revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "feed_lines")
     typed = feed_text.type_observations(lines, keep=("path", "file_modified_at"))

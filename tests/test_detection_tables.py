@@ -133,3 +133,21 @@ def test_order_positions(spark, case):
         want += [(sid, o["event_time"], o["seq"], k + 1, n - k) for k, o in enumerate(rows)]
     got = _rows(detection.order_observations(spark, d), ["station_id", "event_time", "seq", "position", "recency"])
     assert got == _naive(want)
+
+
+def test_station_outage_summary(spark, case):
+    d, _, _, merged = case
+    spans = bf.outage_spans(merged)
+    want = {}
+    for sid, c, _, _, end, _, missing, minutes in spans:
+        w = want.setdefault(sid, [0, 0, 0, None, set()])
+        w[0] += 1
+        w[1] += end is None
+        w[2] += missing
+        if minutes is not None:
+            w[3] = minutes if w[3] is None else max(w[3], minutes)
+        if end is None:
+            w[4].add(c)
+    got = {r.station_id: [r.outages, r.open_outages, r.missing_reports, r.longest_outage_minutes, set(r.channels_down)]
+           for r in detection.station_outage_summary(spark, d).collect()}
+    assert got == want

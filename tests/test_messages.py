@@ -143,3 +143,16 @@ def test_latest_report_takes_greatest_time_then_seq(spark, odd_dir):
             want[r.station_id] = k
     got = {r.station_id: (r.event_time, r.seq) for r in arrival.latest_report(decoded.select(*OBSERVATION_COLUMNS)).collect()}
     assert got == want
+
+
+def test_arrival_delay_profile(spark, odd_dir):
+    decoded = transport.decode_messages(spark, odd_dir).toPandas()
+    got = {r.station_id: r for r in transport.arrival_delay_profile(spark, odd_dir).collect()}
+    assert set(got) == set(decoded["station_id"])
+    for sid, g in decoded.groupby("station_id"):
+        delays = sorted(int((p - e).total_seconds() // 60) for p, e in zip(g["published_at"], g["event_time"]))
+        r = got[sid]
+        assert r.messages == len(delays)
+        assert (r.min_delay_minutes, r.max_delay_minutes) == (delays[0], delays[-1])
+        assert r.median_delay_minutes == delays[math.ceil(len(delays) / 2) - 1]
+        assert r.late_over_hour == sum(d > 60 for d in delays) and r.late_over_day == sum(d > 1440 for d in delays)

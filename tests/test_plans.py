@@ -31,6 +31,8 @@ BATCH = {
     "catalog_from_fields": catalog.catalog_from_fields,
     "lookup_feed_status": catalog.lookup_feed_status,
     "upsert_stations": catalog.upsert_stations,
+    "station_outage_summary": detection.station_outage_summary,
+    "arrival_delay_profile": transport.arrival_delay_profile,
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
