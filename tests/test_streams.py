@@ -172,3 +172,24 @@ def test_latest_report_stream(spark, odd_dir, split_log):
     decoded = msg.decode_messages(read_table(spark, odd_dir, "messages"))
     want = arrival.latest_report(decoded.select(*OBSERVATION_COLUMNS))
     assert _rows(final, list(OBSERVATION_COLUMNS)) == _rows(want, list(OBSERVATION_COLUMNS))
+
+
+def test_incremental_ingest_passes_first_line_of_each_new_report(spark, small_dir):
+    import brute_force as bf
+    from stillwater.plans import streams
+
+    lines = read_table(spark, small_dir, "feed_lines").toPandas().sort_values(
+        ["file_modified_at", "path", "line_no"], kind="stable"
+    )
+    seen, want = set(), []
+    for r in lines.itertuples():
+        o, _ = bf.parse_line(r.path, r.line)
+        if o is None:
+            continue
+        key = (o["station_id"], o["event_time"], *[o[c] for c in CHANNELS])
+        if key not in seen:
+            seen.add(key)
+            want.append((o["station_id"], o["event_time"].replace(tzinfo=None), o["line_length"], o["seq"]))
+    got = [(r.station_id, r.event_time.replace(tzinfo=None), r.line_length, r.seq)
+           for r in streams.stream_incremental_ingest(spark, small_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
