@@ -193,3 +193,24 @@ def test_incremental_ingest_passes_first_line_of_each_new_report(spark, small_di
     got = [(r.station_id, r.event_time.replace(tzinfo=None), r.line_length, r.seq)
            for r in streams.stream_incremental_ingest(spark, small_dir).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_compacted_monitor_blocks_equal_the_current_view(spark, small_dir):
+    from stillwater.sinks.blocks import compact_block_changes, current_blocks
+    from stillwater.streaming import monitor
+
+    paths = monitor.MonitorPaths(tempfile.mkdtemp(prefix="monitor-", dir="/tmp"))
+    source = _source(spark, _folder_with_log(spark, small_dir))
+    q = monitor.start_block_query(source, paths)
+    q.awaitTermination()
+    changes = spark.read.orc(paths.blocks)
+    compacted = compact_block_changes(spark, paths.blocks, paths.root + "/compacted")
+    cols = ["station_id", "event_time", "seq", "interrupted", "context_time", "context_seq"]
+    assert _rows(compacted, cols) == _rows(current_blocks(changes), cols)
+    assert compacted.filter("op != 'upsert'").count() == 0
+
+
+def _folder_with_log(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    _deliver(_split_log(spark, data_dir, pieces=2), folder, 0)
+    return folder
