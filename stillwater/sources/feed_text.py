@@ -129,14 +129,18 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return type_observations(lines), rejected_feed_lines(lines)
 
 
-def read_feed_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Station text files on storage as rows of the feed-lines shape.
-
-    ``line_no`` follows the byte order of each file: text splits of one file
-    are read in order, so an increasing row id orders its lines. The window
-    runs per file, whose size is bounded by its 45 days of history.
+def read_feed_text_files(spark: SparkSession, root: str, name_filter: str = "*.{txt,TXT}") -> DataFrame:
+    """Station text files under ``root`` (any depth) as rows of the feed-lines shape.
+
+    Files are found by recursive lookup and a file-name filter rather than a
+    path glob, because download folders are named by time (``...T13:15Z``)
+    and a colon cannot appear in a glob pattern. ``line_no`` follows the byte
+    order of each file: text splits of one file are read in order, so an
+    increasing row id orders its lines. The window runs per file, whose size
+    is bounded by its 45 days of history.
     """
-    raw = spark.read.text(paths).select(
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_filter)
+    raw = reader.text(root).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),

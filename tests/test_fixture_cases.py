@@ -250,3 +250,41 @@ def test_reconcile_keeps_statuses_and_is_stable(spark):
     assert {r.action for r in again.collect()} == {"kept"}
     empty = cat.reconcile_catalog(new_catalog.limit(0), disk)
     assert {r.action for r in empty.collect()} == {"added"}
+
+
+def test_listing_a_download_tree_includes_empty_files(spark):
+    import os
+    import tempfile
+
+    root = os.path.join(tempfile.mkdtemp(prefix="landing-", dir="/tmp"), "landing")
+    os.makedirs(os.path.join(root, "2026-09-01T00:15Z", "archive"))
+    # Made-up download: one station file with a line, one empty file, other formats and an archive.
+    with open(os.path.join(root, "2026-09-01T00:15Z", "abcdef.txt"), "w") as f:
+        f.write(line(T0, FULL) + "\n")
+    for name in ("bcdefg.txt", "ship_obs.txt", "abcdef.ocean", "archive/zzzz1.txt"):
+        open(os.path.join(root, "2026-09-01T00:15Z", name), "w").close()
+    listing = files.list_download_root(spark, root)
+    names = {r.name: r.size_bytes for r in listing.collect()}
+    assert names["abcdef.txt"] > 0 and names["bcdefg.txt"] == 0
+    inv = files.feed_file_inventory(listing)
+    assert sorted(r.station_id for r in inv.collect()) == ["ABCDEF", "BCDEFG"]
+    assert all(r.modified_at is not None for r in inv.collect())
+
+
+def test_reading_station_text_files(spark):
+    import os
+    import tempfile
+
+    root = os.path.join(tempfile.mkdtemp(prefix="landing-", dir="/tmp"), "landing")
+    folder = os.path.join(root, "2026-09-01T00:15Z")
+    os.makedirs(folder)
+    # Made-up station file: two header lines, then newest report first.
+    body = ["#YY  MM DD hh mm WDIR", "#yr  mo dy hr mn degT",
+            line(T0 + timedelta(minutes=20), FULL), line(T0 + timedelta(minutes=10), without("tide")), line(T0, FULL)]
+    with open(os.path.join(folder, "abcd1.txt"), "w") as f:
+        f.write("\n".join(body) + "\n")
+    lines = feed_text.read_feed_text_files(spark, root)
+    got = sorted((r.line_no, r.line) for r in lines.collect())
+    assert [n for n, _ in got] == [1, 2, 3, 4, 5] and got[2][1] == body[2]
+    merged = merge.merge_observations(feed_text.read_observations(lines))
+    assert [r.channel for r in transitions.channel_interrupts(merged).collect()] == ["tide"]
