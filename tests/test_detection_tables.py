@@ -151,3 +151,17 @@ def test_station_outage_summary(spark, case):
     got = {r.station_id: [r.outages, r.open_outages, r.missing_reports, r.longest_outage_minutes, set(r.channels_down)]
            for r in detection.station_outage_summary(spark, d).collect()}
     assert got == want
+
+
+def test_context_rows_flatten_the_blocks(spark, case):
+    d, _, _, merged = case
+    by_key = {(o["station_id"], o["event_time"].replace(tzinfo=None), o["seq"]): o for o in merged}
+    want = []
+    for s, t, q, _, ct, cs in bf.context_blocks(merged):
+        for pos, (et, sq) in enumerate(zip(ct, cs)):
+            o = by_key[(s, et.replace(tzinfo=None), sq)]
+            want.append((s, t.replace(tzinfo=None), q, pos, et.replace(tzinfo=None), sq, o["line_length"],
+                         *[o[c] for c in CH]))
+    got = _rows(detection.interrupt_context_rows(spark, d),
+                ["station_id", "block_time", "block_seq", "position", "event_time", "seq", "line_length", *CH])
+    assert got == sorted(want, key=repr)
