@@ -88,6 +88,11 @@ def station_outage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.station_outage_summary(transitions.channel_outage_spans(merged_file_reports(spark, data_dir)))
 
 
+def station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in which a station sent nothing for more than three usual report intervals."""
+    return profile.station_silences(merged_file_reports(spark, data_dir))
+
+
 def revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "feed_lines")
     typed = feed_text.type_observations(lines, keep=("path", "file_modified_at"))

@@ -165,3 +165,18 @@ def test_context_rows_flatten_the_blocks(spark, case):
     got = _rows(detection.interrupt_context_rows(spark, d),
                 ["station_id", "block_time", "block_seq", "position", "event_time", "seq", "line_length", *CH])
     assert got == sorted(want, key=repr)
+
+
+def test_station_silences(spark, case):
+    d, _, _, merged = case
+    usual = {s: f for s, _, f in bf.report_frequency(merged)}
+    want = []
+    for sid, rows in bf.by_station(merged).items():
+        times = sorted({o["event_time"] for o in rows})
+        for a, b in zip(times, times[1:]):
+            m = int((b - a).total_seconds() // 60)
+            if usual[sid] > 0 and m > 3 * usual[sid]:
+                want.append((sid, a.replace(tzinfo=None), b.replace(tzinfo=None), m, usual[sid]))
+    got = _rows(detection.station_silences(spark, d), ["station_id", "silent_from", "silent_until", "minutes", "usual_minutes"])
+    assert got == sorted(want, key=repr)
+    assert len(got) > 0

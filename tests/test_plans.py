@@ -33,6 +33,7 @@ BATCH = {
     "upsert_stations": catalog.upsert_stations,
     "station_outage_summary": detection.station_outage_summary,
     "arrival_delay_profile": transport.arrival_delay_profile,
+    "station_silences": detection.station_silences,
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
