@@ -28,7 +28,10 @@ from stillwater.operators.history import (
     with_bucket_prefix,
     with_history,
 )
-from stillwater.schema import CHANNELS, OBSERVATION_COLUMNS
+from stillwater.schema import CHANNELS
+
+
+TRANSITION_BASE = ("station_id", "event_time", "seq", *CHANNELS)
 
 
 def _prev(c: str, w) -> F.Column:
@@ -37,13 +40,16 @@ def _prev(c: str, w) -> F.Column:
 
 def report_transitions(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                        with_positions: bool = False) -> DataFrame:
-    """Every report with sorted ``interrupted`` and ``recovered`` channel lists.
+    """Every report (key and channels) with sorted ``interrupted`` and ``recovered`` lists.
 
     With ``with_positions`` it also carries ``position`` (1 = oldest) and
     ``recency`` (1 = newest) within the station, computed in the same window
     pass from per-day report counts.
     """
-    hist = with_history(merged, 1, bucket_seconds=bucket_seconds)
+    # Only the columns used here, so the carried rows and the reports prune alike
+    # and Spark reuses one shuffle of the merged reports for both.
+    base = merged.select(*TRANSITION_BASE)
+    hist = with_history(base, 1, bucket_seconds=bucket_seconds)
     w = bucket_window()
     has_prev = F.lag("event_time").over(w).isNotNull()
     interrupted = channel_names_where(lambda c: F.col(c).isNull() & _prev(c, w).isNotNull())
@@ -57,7 +63,7 @@ def report_transitions(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
             (F.col("_after_n") + F.col("_in_n") - own + 1).cast("long").alias("recency"),
         ]
     return (
-        hist.select(*OBSERVATION_COLUMNS, CARRY, interrupted.alias("interrupted"), recovered.alias("recovered"), *extra)
+        hist.select(*TRANSITION_BASE, CARRY, interrupted.alias("interrupted"), recovered.alias("recovered"), *extra)
         .filter(~F.col(CARRY))
         .drop(CARRY)
     )
