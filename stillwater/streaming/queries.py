@@ -21,6 +21,9 @@ from stillwater.sources import messages as msg
 from stillwater.streaming import stateful
 
 
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 2_000_000
+
+
 def message_stream(
     spark: SparkSession,
     *,
@@ -37,6 +40,9 @@ def message_stream(
     """
     opts = dict(options or {})
     if fmt == "kafka":
+        # Bounds each trigger, and with it what one station's state function
+        # receives at once, even when the query starts on a long backlog.
+        opts.setdefault("maxOffsetsPerTrigger", str(DEFAULT_MAX_OFFSETS_PER_TRIGGER))
         names = topics if isinstance(topics, list) else [r.topic for r in topics.select("topic").collect()]
         reader = spark.readStream.format("kafka").options(**opts)
         reader = reader.option("subscribe", ",".join(names)).option("startingOffsets", "earliest")
