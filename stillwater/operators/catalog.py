@@ -192,7 +192,7 @@ def lookup_feed_status(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _judged_changes(changes: DataFrame, catalog: DataFrame) -> DataFrame:
+def _checked_changes(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     known = catalog.select(F.col("station_id").alias("_known")).distinct()
     c = changes.select(
         "change_id",
@@ -215,7 +215,7 @@ def _judged_changes(changes: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def ignored_status_changes(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requested changes that do not apply, with the reason."""
-    return _judged_changes(changes, catalog).filter(F.col("reason").isNotNull()).select(
+    return _checked_changes(changes, catalog).filter(F.col("reason").isNotNull()).select(
         "change_id",
         F.col("raw_station_id").alias("station_id"),
         F.col("raw_feed").alias("feed"),
@@ -232,7 +232,7 @@ def update_feed_status(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     wins, ties to the greatest ``change_id``; it may overwrite any status and
     may add a feed. ``changed_at`` is NULL where no change applied.
     """
-    applying = _judged_changes(changes, catalog).filter(F.col("reason").isNull())
+    applying = _checked_changes(changes, catalog).filter(F.col("reason").isNull())
     winner = F.max_by(F.struct("status", "changed_at"), F.struct("changed_at", "change_id"))
     latest = applying.groupBy("station_id", "feed").agg(winner.alias("_w")).select(
         "station_id", "feed", F.col("_w.status").alias("_new"), F.col("_w.changed_at").alias("changed_at")

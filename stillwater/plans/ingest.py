@@ -88,7 +88,7 @@ cleaned_lines AS (
 tokenised AS (
   SELECT *, rtrim(cleaned, ' ') AS t, string_split(rtrim(cleaned, ' '), ' ') AS tok FROM cleaned_lines
 ),
-judged AS (
+classified AS (
   SELECT *,
     CASE WHEN t = '' THEN 'blank'
          WHEN NOT regexp_matches(t, '^([^ ]* ){{18}}') THEN 'too_few_tokens'
@@ -105,7 +105,7 @@ parsed_observations AS (
          {", ".join(f"CASE WHEN tok[{6 + i}] <> 'NaN' THEN CAST(tok[{6 + i}] AS DOUBLE) END AS {c}"
                     for i, c in enumerate(_CHANNEL_NAMES))},
          path, timezone('UTC', file_modified_at) AS file_modified_at, line_id
-  FROM judged WHERE reason IS NULL
+  FROM classified WHERE reason IS NULL
 )"""
 
 CLEANED_FEED_LINES_SQL = f"""
@@ -115,7 +115,7 @@ SELECT line_id, path, line_no, cleaned FROM cleaned_lines
 
 REJECTED_FEED_LINES_SQL = f"""
 WITH {FEED_LINE_PARSE_SQL}
-SELECT line_id, path, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT line_id, path, line_no, line, reason FROM classified WHERE reason IS NOT NULL
 """
 
 _FEEDS_SQL_LIST = "'ADCP', 'ADCP2', 'CWIND', 'DART', 'DATA_SPEC', 'DRIFT', 'HKP', 'OCEAN', 'RAIN', 'SPEC', 'SRAD', 'SUPL', 'SWDIR', 'SWR1', 'SWR2', 'TXT'"

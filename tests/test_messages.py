@@ -18,7 +18,7 @@ from stillwater.sources import messages as msg
 CH = list(bf.CHANNELS)
 
 
-def _judge(value: bytes | None):
+def _classify_payload(value: bytes | None):
     """(reason, payload) following the decoding rules."""
     if value is None:
         return "null_value", None
@@ -53,7 +53,7 @@ def test_decode_and_reject_partition_the_log(spark, data_dir):
     log = read_table(spark, data_dir, "messages").collect()
     want_ok, want_bad = {}, {}
     for r in log:
-        reason, parsed = _judge(r["value"])
+        reason, parsed = _classify_payload(r["value"])
         key = (r["topic"], r["partition"], r["offset"])
         if reason:
             want_bad[key] = reason
