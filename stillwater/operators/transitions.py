@@ -152,36 +152,53 @@ def channel_outage_spans(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET
 def channel_transition_counts(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per station and channel: interrupts, recoveries, first/last interrupt, down at the end.
 
-    A single per-station aggregation (partial before the shuffle), unpivoted
-    to one row per channel. ``down_at_end``: missing in the newest report and
-    present in some report of the station.
+    Three small pieces joined on (station, channel): transition counts and
+    times from the exploded transitions (a fraction of all reports), reading
+    counts per channel (a hash aggregate), and which channels are missing in
+    the newest report (a per-station top-1, limited before the shuffle).
+    ``down_at_end``: missing in the newest report and present in some report.
     """
-    t = report_transitions(merged, bucket_seconds)
-    newest = F.struct("event_time", "seq")
-    aggs = []
-    for c in CHANNELS:
-        hit_i = F.array_contains("interrupted", c)
-        hit_r = F.array_contains("recovered", c)
-        aggs += [
-            F.count_if(hit_i).alias(f"{c}__i"),
-            F.count_if(hit_r).alias(f"{c}__r"),
-            F.min(F.when(hit_i, F.col("event_time"))).alias(f"{c}__first"),
-            F.max(F.when(hit_i, F.col("event_time"))).alias(f"{c}__last"),
-            F.count(c).alias(f"{c}__n"),
-            F.max_by(F.col(c).isNull(), newest).alias(f"{c}__null_at_end"),
-        ]
-    per_station = t.groupBy("station_id").agg(*aggs)
+    events = report_transitions(merged, bucket_seconds).select(
+        "station_id",
+        "event_time",
+        F.explode(
+            F.concat(
+                F.transform("interrupted", lambda c: F.struct(c.alias("channel"), F.lit(True).alias("is_interrupt"))),
+                F.transform("recovered", lambda c: F.struct(c.alias("channel"), F.lit(False).alias("is_interrupt"))),
+            )
+        ).alias("_t"),
+    ).select("station_id", "event_time", "_t.*")
+    counted = events.groupBy("station_id", "channel").agg(
+        F.count_if("is_interrupt").alias("interrupts"),
+        F.count_if(~F.col("is_interrupt")).alias("recoveries"),
+        F.min(F.when(F.col("is_interrupt"), F.col("event_time"))).alias("first_interrupt"),
+        F.max(F.when(F.col("is_interrupt"), F.col("event_time"))).alias("last_interrupt"),
+    )
+    readings = merged.groupBy("station_id").agg(*[F.count(c).alias(c) for c in CHANNELS])
+    newest_first = Window.partitionBy("station_id").orderBy(F.col("event_time").desc(), F.col("seq").desc())
+    newest = (
+        merged.select("station_id", "event_time", "seq", *[F.col(c).isNull().alias(f"{c}__missing") for c in CHANNELS])
+        .withColumn("_rank", F.row_number().over(newest_first))
+        .filter(F.col("_rank") == 1)
+    )
+    per_station = readings.join(newest, "station_id")
     rows = F.array(
         *[
             F.struct(
                 F.lit(c).alias("channel"),
-                F.col(f"{c}__i").alias("interrupts"),
-                F.col(f"{c}__r").alias("recoveries"),
-                F.col(f"{c}__first").alias("first_interrupt"),
-                F.col(f"{c}__last").alias("last_interrupt"),
-                (F.col(f"{c}__null_at_end") & (F.col(f"{c}__n") > 0)).alias("down_at_end"),
+                (F.col(f"{c}__missing") & (F.col(c) > 0)).alias("down_at_end"),
             )
             for c in CHANNELS
         ]
     )
-    return per_station.select("station_id", F.explode(rows).alias("_r")).select("station_id", "_r.*")
+    grid = per_station.select("station_id", F.explode(rows).alias("_r")).select("station_id", "_r.*")
+    joined = grid.join(counted, ["station_id", "channel"], "left")
+    return joined.select(
+        "station_id",
+        "channel",
+        F.coalesce("interrupts", F.lit(0)).cast("long").alias("interrupts"),
+        F.coalesce("recoveries", F.lit(0)).cast("long").alias("recoveries"),
+        "first_interrupt",
+        "last_interrupt",
+        "down_at_end",
+    )

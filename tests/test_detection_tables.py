@@ -180,3 +180,20 @@ def test_station_silences(spark, case):
     got = _rows(detection.station_silences(spark, d), ["station_id", "silent_from", "silent_until", "minutes", "usual_minutes"])
     assert got == sorted(want, key=repr)
     assert len(got) > 0
+
+
+def test_transition_counts(spark, case):
+    d, _, _, merged = case
+    t = bf.transitions(merged)
+    active = {(s, tm, q): a for s, tm, q, a in bf.active(merged)}
+    want = []
+    for sid, rows in bf.by_station(merged).items():
+        last = rows[-1]
+        down = set(active[(sid, last["event_time"], last["seq"])])
+        for c in CH:
+            its = [tm for s, tm, q, i, r in t if s == sid and c in i]
+            rec = [tm for s, tm, q, i, r in t if s == sid and c in r]
+            want.append((sid, c, len(its), len(rec), min(its).replace(tzinfo=None) if its else None,
+                         max(its).replace(tzinfo=None) if its else None, c in down))
+    cols = ["station_id", "channel", "interrupts", "recoveries", "first_interrupt", "last_interrupt", "down_at_end"]
+    assert _rows(detection.channel_transition_counts(spark, d), cols) == sorted(want, key=repr)
