@@ -30,3 +30,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the session's shared checkpoint folder and reads it from there.
+
+    For plans that read the same expensive input in several branches whose
+    column needs differ: Spark then computes the input once instead of once
+    per branch, and the lineage is cut, so a lost executor re-reads the
+    checkpoint instead of recomputing from the raw files.
+    """
+    from stillwater.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -36,7 +36,7 @@ def order_observations(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     of reports in the station's earlier buckets, so no task holds a whole
     station.
     """
-    data = with_bucket_prefix(merged.select("station_id", "event_time", "seq"), {"n": F.count(F.lit(1))},
+    data = with_bucket_prefix(merged.select("station_id", "event_time", "seq"), {"n": F.count("seq")},
                               bucket_seconds=bucket_seconds)
     w = Window.partitionBy("station_id", BUCKET).orderBy("event_time", "seq")
     rn = F.row_number().over(w)

@@ -56,7 +56,9 @@ def report_transitions(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     recovered = channel_names_where(lambda c: F.col(c).isNotNull() & _prev(c, w).isNull() & has_prev)
     extra = []
     if with_positions:
-        hist = with_bucket_prefix(hist, {"n": F.count_if(~F.col(CARRY))}, already_bucketed=True)
+        # Counting seq (never NULL) keeps this summary's input identical to the
+        # window's, so both read one shuffle of the merged reports.
+        hist = with_bucket_prefix(hist, {"n": F.count(F.when(~F.col(CARRY), F.col("seq")))}, already_bucketed=True)
         own = F.sum(F.when(~F.col(CARRY), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
         extra = [
             (F.col("_before_n") + own).cast("long").alias("position"),
@@ -91,8 +93,10 @@ def active_interrupts(merged: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SE
     "Present earlier" combines per-channel reading counts of the station's
     earlier buckets with a running count inside the report's own bucket.
     """
-    counts = {c: F.count(c) for c in CHANNELS}
-    data = with_bucket_prefix(merged, counts, bucket_seconds=bucket_seconds)
+    # Counting seq too keeps the summary's input identical to the window's,
+    # so both read one shuffle of the merged reports.
+    counts = {"n": F.count("seq"), **{c: F.count(c) for c in CHANNELS}}
+    data = with_bucket_prefix(merged.select(*TRANSITION_BASE), counts, bucket_seconds=bucket_seconds)
     running = Window.partitionBy("station_id", BUCKET).orderBy("event_time", "seq").rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillwater.functions.frames import materialize
 from stillwater.operators import context, merge, profile, snapshot, transitions
 from stillwater.plans.ingest import FEED_LINE_PARSE_SQL
 from stillwater.plans.tables import read_table
@@ -19,6 +20,11 @@ def merged_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_observations(feed_text.read_observations(read_table(spark, data_dir, "feed_lines")))
 
 
+def shared_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct file reports written once to the checkpoint folder, for jobs that read them in several branches."""
+    return materialize(merged_file_reports(spark, data_dir))
+
+
 def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_file_reports(spark, data_dir)
 
@@ -40,11 +46,11 @@ def active_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transitions.channel_outage_spans(merged_file_reports(spark, data_dir))
+    return transitions.channel_outage_spans(shared_file_reports(spark, data_dir))
 
 
 def channel_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transitions.channel_transition_counts(merged_file_reports(spark, data_dir))
+    return transitions.channel_transition_counts(shared_file_reports(spark, data_dir))
 
 
 def station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +91,12 @@ def report_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_outage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station health from the file reports: outage counts, lost reports, channels down now."""
-    return profile.station_outage_summary(transitions.channel_outage_spans(merged_file_reports(spark, data_dir)))
+    return profile.station_outage_summary(transitions.channel_outage_spans(shared_file_reports(spark, data_dir)))
 
 
 def station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in which a station sent nothing for more than three usual report intervals."""
-    return profile.station_silences(merged_file_reports(spark, data_dir))
+    return profile.station_silences(shared_file_reports(spark, data_dir))
 
 
 def revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
