@@ -8,41 +8,49 @@ from pyspark.sql import functions as F
 from stillwater.operators import arrival
 from stillwater.operators import catalog as cat
 from stillwater.plans.tables import read_table
-from stillwater.schema import OBSERVATION_COLUMNS
+from stillwater.schema import FEED_NAMES, OBSERVATION_COLUMNS
 from stillwater.session import new_work_dir
 from stillwater.sinks.catalog_store import write_catalog
 from stillwater.sources import files, manifest, messages
 
 
 def stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station records rebuilt from the catalog store dump."""
     return cat.catalog_from_fields(read_table(spark, data_dir, "station_fields"))
 
 
 def disk_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-time records for every station with a text file on disk."""
     return cat.bootstrap_catalog(files.feed_file_inventory(read_table(spark, data_dir, "feed_files")))
 
 
 def catalog_from_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station records rebuilt from the store's key, field and value rows."""
     return stored_catalog(spark, data_dir)
 
 
 def catalog_to_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station records flattened back into store rows (stationId, frequency, last report, one row per feed)."""
     return cat.catalog_to_fields(stored_catalog(spark, data_dir))
 
 
 def classify_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw station id of the status requests with its canonical id, kind and validity."""
     return cat.classify_stations(read_table(spark, data_dir, "status_changes"))
 
 
 def bootstrap_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first catalog from the files on disk: every station with its text feed DOWNLOADED."""
     return disk_catalog(spark, data_dir)
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All catalogued stations with the status of their text feed."""
     return cat.read_stations(stored_catalog(spark, data_dir))
 
 
 def lookup_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog status of each (station, feed) named in the manifest; NULL when unknown."""
     requests = manifest.manifest_requests(read_table(spark, data_dir, "manifest"))
     return cat.lookup_feed_status(requests, stored_catalog(spark, data_dir))
 
@@ -63,10 +71,12 @@ def update_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feeds_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text feeds in LOADED status, the ones the staging job writes to the manifest."""
     return cat.feeds_by_status(stored_catalog(spark, data_dir), "LOADED")
 
 
 def upsert_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with the disk's first-time records saved over it, other feeds' statuses kept."""
     return cat.upsert_stations(stored_catalog(spark, data_dir), disk_catalog(spark, data_dir))
 
 
@@ -97,7 +107,7 @@ def update_last_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over views named after the input tables.
 
-_FEEDS = "'ADCP', 'ADCP2', 'CWIND', 'DART', 'DATA_SPEC', 'DRIFT', 'HKP', 'OCEAN', 'RAIN', 'SPEC', 'SRAD', 'SUPL', 'SWDIR', 'SWR1', 'SWR2', 'TXT'"
+_FEEDS = ", ".join(f"'{name}'" for name in FEED_NAMES)
 # Stored status descriptions and their codes.
 _STATUS_CASE = """CASE lower(trim({v}))
       WHEN 'downloaded' THEN 'DOWNLOADED' WHEN 'kafkaloading' THEN 'LOADING'

@@ -12,6 +12,7 @@ from stillwater.functions.frames import materialize
 from stillwater.operators import context, merge, profile, snapshot, transitions
 from stillwater.plans.ingest import FEED_LINE_PARSE_SQL
 from stillwater.plans.tables import read_table
+from stillwater.schema import CHANNELS
 from stillwater.sources import feed_text
 
 
@@ -26,66 +27,82 @@ def shared_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reports of all downloads, copies collapsed to the smallest seq."""
     return merged_file_reports(spark, data_dir)
 
 
 def order_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's position (oldest first) and recency (newest first) in its station."""
     return merge.order_observations(merged_file_reports(spark, data_dir))
 
 
 def channel_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report and channel where a channel present in the previous report went missing."""
     return transitions.channel_interrupts(merged_file_reports(spark, data_dir))
 
 
 def channel_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report and channel where a channel missing in the previous report came back."""
     return transitions.channel_recoveries(merged_file_reports(spark, data_dir))
 
 
 def active_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every report, the channels missing now that reported earlier at the station."""
     return transitions.active_interrupts(merged_file_reports(spark, data_dir))
 
 
 def channel_outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interrupt paired with the channel's next recovery (open spans included)."""
     return transitions.channel_outage_spans(shared_file_reports(spark, data_dir))
 
 
 def channel_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and channel: interrupts, recoveries, first and last interrupt, down at the end."""
     return transitions.channel_transition_counts(shared_file_reports(spark, data_dir))
 
 
 def station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's newest 46 reports with interrupt and recovery flags on the newest 15."""
     return snapshot.station_snapshot(merged_file_reports(spark, data_dir))
 
 
 def analysis_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 16 snapshot rows of each station, the rows alerts show."""
     return snapshot.analysis_window(station_snapshot(spark, data_dir))
 
 
 def backlog_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows older than the analysis window."""
     return snapshot.backlog_window(station_snapshot(spark, data_dir))
 
 
 def interrupted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose snapshot holds an interrupt, with the number of flagged rows."""
     return snapshot.interrupted_stations(station_snapshot(spark, data_dir))
 
 
 def recovered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose snapshot holds a recovery, with the number of flagged rows."""
     return snapshot.recovered_stations(station_snapshot(spark, data_dir))
 
 
 def interrupt_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One block per interrupted report: it and up to 15 predecessors, newest first."""
     return context.interrupt_context(merged_file_reports(spark, data_dir))
 
 
 def interrupt_context_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Context blocks flattened to one row per block report with the full observation."""
     return context.interrupt_context_rows(merged_file_reports(spark, data_dir))
 
 
 def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports and readings per station and channel, showing channels that never report."""
     return profile.channel_coverage(merged_file_reports(spark, data_dir))
 
 
 def report_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's usual minutes between reports (lower median of the gaps)."""
     return profile.report_frequency(merged_file_reports(spark, data_dir))
 
 
@@ -100,6 +117,7 @@ def station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose readings changed between downloads of the same station file."""
     lines = read_table(spark, data_dir, "feed_lines")
     typed = feed_text.type_observations(lines, keep=("path", "file_modified_at"))
     return merge.revised_reports(typed)
@@ -108,14 +126,11 @@ def revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL for the profiles whose result does not depend on the seq hash.
 
-_CH = (
-    "wind_direction", "wind_speed", "gust_speed", "wave_height", "dominant_wave_period", "average_wave_period",
-    "mean_wave_direction", "sea_level_pressure", "air_temp", "water_surface_temp", "dew_point_temp",
-    "visibility", "pressure_tendency", "tide",
-)
+_CH = CHANNELS
 
 
 def _distinct_reports_sql() -> str:
+    """SQL common table expressions for the distinct parsed reports."""
     return f"""{FEED_LINE_PARSE_SQL},
 distinct_reports AS (SELECT DISTINCT station_id, event_time, {", ".join(_CH)} FROM parsed_observations)"""
 

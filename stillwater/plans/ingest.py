@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stillwater.plans.tables import read_table
-from stillwater.schema import FEED_TYPES
+from stillwater.schema import CHANNELS, FEED_NAMES, FEED_TYPES
 from stillwater.session import new_work_dir
 from stillwater.sources import feed_text, files, manifest
 
@@ -20,22 +20,27 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-header lines with their cleaned text."""
     return feed_text.clean_feed_lines(read_table(spark, data_dir, "feed_lines"))
 
 
 def type_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted lines typed as observations, keeping the source line id."""
     return feed_text.type_observations(read_table(spark, data_dir, "feed_lines"))
 
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-header lines that cannot become observations, with the first failing reason."""
     return feed_text.rejected_feed_lines(read_table(spark, data_dir, "feed_lines"))
 
 
 def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text files lying directly in a download folder, as (station, feed, path)."""
     return files.feed_file_inventory(read_table(spark, data_dir, "feed_files"))
 
 
 def feed_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and stations per feed format in the download folders."""
     inv = files.feed_file_inventory(read_table(spark, data_dir, "feed_files"), FEED_TYPES)
     return inv.groupBy("feed").agg(
         F.count(F.lit(1)).alias("files"), F.count_distinct("station_id").alias("stations")
@@ -43,11 +48,13 @@ def feed_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feeds_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station on disk with the sorted list of its feed formats."""
     inv = files.feed_file_inventory(read_table(spark, data_dir, "feed_files"), FEED_TYPES)
     return inv.groupBy("station_id").agg(F.array_sort(F.collect_set("feed")).alias("feeds"))
 
 
 def resolve_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest file for each (station, feed) named in the manifest; NULL when none."""
     from stillwater.operators.catalog import resolve_feed_files as resolve
 
     requests = manifest.manifest_requests(read_table(spark, data_dir, "manifest"))
@@ -56,6 +63,7 @@ def resolve_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged manifest rows exactly as stored."""
     return read_table(spark, data_dir, "manifest")
 
 
@@ -72,11 +80,6 @@ def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 # the input tables. Tests compare the Spark results with them.
 
 _NUM_RE = r"(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
-_CHANNEL_NAMES = (
-    "wind_direction", "wind_speed", "gust_speed", "wave_height", "dominant_wave_period", "average_wave_period",
-    "mean_wave_direction", "sea_level_pressure", "air_temp", "water_surface_temp", "dew_point_temp",
-    "visibility", "pressure_tendency", "tide",
-)
 _TIME_PARTS = ", ".join(f"TRY_CAST(tok[{i}] AS INTEGER)" for i in range(1, 6))
 
 FEED_LINE_PARSE_SQL = f"""
@@ -103,7 +106,7 @@ parsed_observations AS (
          make_timestamp({_TIME_PARTS}, 0) AS event_time,
          CAST(length(cleaned) AS INTEGER) AS line_length,
          {", ".join(f"CASE WHEN tok[{6 + i}] <> 'NaN' THEN CAST(tok[{6 + i}] AS DOUBLE) END AS {c}"
-                    for i, c in enumerate(_CHANNEL_NAMES))},
+                    for i, c in enumerate(CHANNELS))},
          path, timezone('UTC', file_modified_at) AS file_modified_at, line_id
   FROM classified WHERE reason IS NULL
 )"""
@@ -118,10 +121,11 @@ WITH {FEED_LINE_PARSE_SQL}
 SELECT line_id, path, line_no, line, reason FROM classified WHERE reason IS NOT NULL
 """
 
-_FEEDS_SQL_LIST = "'ADCP', 'ADCP2', 'CWIND', 'DART', 'DATA_SPEC', 'DRIFT', 'HKP', 'OCEAN', 'RAIN', 'SPEC', 'SRAD', 'SUPL', 'SWDIR', 'SWR1', 'SWR2', 'TXT'"
+_FEEDS_SQL_LIST = ", ".join(f"'{name}'" for name in FEED_NAMES)
 
 
 def _inventory_sql(feeds: str) -> str:
+    """SQL common table expression for the inventory restricted to ``feeds``."""
     return f"""
 inventory AS (
   SELECT upper(split_part(name, '.', 1)) AS station_id,

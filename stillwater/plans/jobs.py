@@ -53,16 +53,19 @@ def backfill_blocks(spark: SparkSession, lines: DataFrame, out_root: str) -> Dat
 
 
 def backfill_interrupt_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill over the folder's file lines into a fresh output folder; returns the stored blocks."""
     return backfill_blocks(spark, read_table(spark, data_dir, "feed_lines"), new_work_dir(spark, "backfill"))
 
 
 def orc_context_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Context blocks of the file reports stored as ORC in a fresh folder and read back."""
     root = new_work_dir(spark, "context-blocks")
     store_context_blocks(merged_file_reports(spark, data_dir), root)
     return block_sink.read_context_blocks(spark, root)
 
 
 def text_block_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Context blocks rendered as text, written as text files in a fresh folder; returns the rendered rows."""
     ensure_checkpoint_dir(spark)
     rows = block_sink.text_blocks(context.context_blocks(merged_file_reports(spark, data_dir))).checkpoint()
     block_sink.write_text_blocks(rows, new_work_dir(spark, "text-blocks"))
@@ -129,6 +132,7 @@ def load_feeds_job(spark: SparkSession, catalog: DataFrame, listing: DataFrame,
 
 
 def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill of the catalog's downloaded text feeds into a fresh message log; one row per feed."""
     catalog = cat.catalog_from_fields(read_table(spark, data_dir, "station_fields"))
     out = load_feeds_job(
         spark, catalog, read_table(spark, data_dir, "feed_files"), read_table(spark, data_dir, "feed_lines"),
@@ -150,6 +154,7 @@ def stage_manifest_job(spark: SparkSession, catalog: DataFrame, out_root: str) -
 
 
 def stage_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging of the catalog's loaded text feeds into a fresh manifest; returns the staged rows."""
     catalog = cat.catalog_from_fields(read_table(spark, data_dir, "station_fields"))
     return stage_manifest_job(spark, catalog, new_work_dir(spark, "stage-manifest"))
 
@@ -174,6 +179,7 @@ def refresh_last_report_job(spark: SparkSession, catalog: DataFrame, manifest_ro
 
 
 def refresh_last_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest report of each staged topic recorded in a fresh copy of the catalog."""
     catalog = cat.catalog_from_fields(read_table(spark, data_dir, "station_fields"))
     return refresh_last_report_job(
         spark, catalog, read_table(spark, data_dir, "manifest"), read_table(spark, data_dir, "messages"),
@@ -201,6 +207,7 @@ def bootstrap_station_catalog_job(spark: SparkSession, listing: DataFrame, catal
 
 
 def bootstrap_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog set-up against the disk listing, written to a fresh folder; returns the new catalog."""
     catalog = cat.catalog_from_fields(read_table(spark, data_dir, "station_fields"))
     return bootstrap_station_catalog_job(
         spark, read_table(spark, data_dir, "feed_files"), catalog, new_work_dir(spark, "bootstrap-catalog")

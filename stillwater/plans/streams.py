@@ -28,15 +28,18 @@ def message_source(spark: SparkSession, data_dir: str, topics=None, files_per_tr
 
 
 def feed_line_source(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """The folder's file lines as a stream of files."""
     reader = spark.readStream.schema(FEED_LINE_SCHEMA).option("pathGlobFilter", "feed_lines.parquet")
     return reader.option("maxFilesPerTrigger", str(files_per_trigger)).parquet(data_dir)
 
 
 def staged_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics of the folder's manifest, the monitor's subscription."""
     return manifest.route_topics(read_table(spark, data_dir, "manifest"))
 
 
 def _await(*running) -> None:
+    """Waits for queries that stop by themselves and raises their failure."""
     for q in running:
         q.awaitTermination()
         if q.exception() is not None:
@@ -67,6 +70,7 @@ def _drain(*running, idle_batches: int = 0, timeout_s: float = 60.0) -> None:
 
 
 def _to_files(df: DataFrame, root: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
+    """Runs a stream into ``<root>/out`` with its checkpoint under ``root``."""
     writer = df.writeStream.format(fmt).option("checkpointLocation", f"{root}/_checkpoint").outputMode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -83,12 +87,14 @@ def newest_revision(df: DataFrame, keys: list[str], order: str = "revision") ->
 
 
 def stream_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages of the manifest topics, streamed from the earliest offset into a file sink."""
     root = new_work_dir(spark, "stream-topics")
     _to_files(message_source(spark, data_dir, staged_topics(spark, data_dir)), root)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{root}/out")
 
 
 def stream_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed snapshot state over the message stream; the newest revision of each station."""
     root = new_work_dir(spark, "stream-snapshots")
     snapshots = queries.station_snapshots(queries.decoded_stream(message_source(spark, data_dir)))
     _to_files(snapshots, root)
@@ -116,6 +122,7 @@ def stream_interrupt_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transition upserts and retractions over the message stream; the newest row per transition."""
     root = new_work_dir(spark, "stream-corrections")
     _to_files(queries.transition_changes(queries.decoded_stream(message_source(spark, data_dir))), root)
     out = spark.read.schema(stateful.TRANSITION_DDL).parquet(f"{root}/out")
@@ -123,6 +130,7 @@ def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_active_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constant-size active-set state over the message stream; the last accepted report per station."""
     root = new_work_dir(spark, "stream-active")
     _to_files(queries.active_sets(queries.decoded_stream(message_source(spark, data_dir))), root)
     out = spark.read.schema(stateful.ACTIVE_DDL).parquet(f"{root}/out")
@@ -139,6 +147,7 @@ def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Runs the alert query on its 8-second trigger and returns each station's last alert set of ``kind``."""
     paths = monitor.MonitorPaths(new_work_dir(spark, f"alerts-{kind}"))
     _drain(monitor.start_alert_query(message_source(spark, data_dir), paths))
     path = paths.interrupt_alerts if kind == "interrupted" else paths.recovery_alerts
@@ -152,14 +161,17 @@ def _alerts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def interrupt_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis window of stations whose snapshot holds an interrupt, as last alerted."""
     return _alerts(spark, data_dir, "interrupted")
 
 
 def recovery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis window of stations whose snapshot holds a recovery, as last alerted."""
     return _alerts(spark, data_dir, "recovered")
 
 
 def stream_latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A streaming aggregate keeping each station's most recent report."""
     root = new_work_dir(spark, "stream-latest")
     latest = queries.latest_reports(queries.decoded_stream(message_source(spark, data_dir)))
 

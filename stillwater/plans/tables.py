@@ -41,6 +41,7 @@ PARSED_TABLES = ("feed_lines", "messages")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a named table in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
