@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stillwater.plans.tables import read_table
-from stillwater.schema import CHANNELS, FEED_LINE_SCHEMA, MESSAGE_SCHEMA
-from stillwater.session import new_work_dir, ship_package
-from stillwater.sources import feed_text, manifest
-from stillwater.streaming import monitor, queries, stateful
+from stillwater.schema import FEED_LINE_SCHEMA, MESSAGE_SCHEMA
+from stillwater.session import new_work_dir
+from stillwater.sources import manifest
+from stillwater.streaming import ingest, monitor, queries, stateful
 
 
 def message_source(spark: SparkSession, data_dir: str, topics=None, files_per_trigger: int = 1) -> DataFrame:
@@ -194,22 +194,11 @@ def stream_latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- files
 
 
-def report_key() -> F.Column:
-    """Hash of the 14 readings with missing ones marked, identifying a report's content."""
-    return F.xxhash64(F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("MM")) for c in CHANNELS]))
-
-
 def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reports from repeated downloads; rejected lines quarantined by a query beside it."""
     root = new_work_dir(spark, "stream-ingest")
-    lines = feed_line_source(spark, data_dir)
-    typed = feed_text.type_observations(lines, keep=("path", "file_modified_at", "line_no"))
-    keyed = typed.withColumn("report_key", report_key())
-    ship_package(spark)
-    fresh = keyed.groupBy("station_id").applyInPandasWithState(
-        stateful.new_report_updates, stateful.OBSERVATION_DDL, stateful.INGEST_STATE_DDL, "append", "NoTimeout"
-    )
-    rejected = feed_text.rejected_feed_lines(feed_line_source(spark, data_dir))
+    fresh = ingest.new_reports(feed_line_source(spark, data_dir))
+    rejected = ingest.rejected_lines(feed_line_source(spark, data_dir))
     q1 = fresh.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoint").trigger(
         availableNow=True
     ).start(f"{root}/out")

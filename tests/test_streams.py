@@ -214,3 +214,43 @@ def _folder_with_log(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
     _deliver(_split_log(spark, data_dir, pieces=2), folder, 0)
     return folder
+
+
+def test_ingest_from_landed_files_picks_up_new_downloads_once(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from stillwater.streaming import ingest
+
+    def text_line(ts, pres):
+        return ts.strftime("%Y %m %d %H %M") + f" 120 5.1 6.2 MM MM MM MM {pres:.1f} 15.5 11.7 MM MM +0.4 MM"
+
+    t0 = datetime(2026, 9, 1, tzinfo=timezone.utc)
+    root = os.path.join(tempfile.mkdtemp(prefix="landing-", dir="/tmp"), "landing")
+    work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+
+    def download(folder, lines, stamp):
+        # Made-up downloads: newest report first, repeating earlier history.
+        path = os.path.join(root, folder)
+        os.makedirs(path)
+        with open(os.path.join(path, "abcd1.txt"), "w") as f:
+            f.write("#YY MM DD\n#yr mo dy\n" + "\n".join(lines) + "\n")
+        os.utime(os.path.join(path, "abcd1.txt"), (stamp, stamp))
+
+    def run():
+        fresh = ingest.new_reports(ingest.landed_text_stream(spark, root))
+        q = fresh.writeStream.format("parquet").option("checkpointLocation", f"{work}/cp").trigger(
+            availableNow=True).start(f"{work}/out")
+        q.awaitTermination()
+
+    base = time.time() - 10_000
+    first = [text_line(t0 + timedelta(minutes=10 * k), 1000 + k) for k in (2, 1, 0)]
+    download("2026-09-01T01:15Z", first, base)
+    run()
+    second = [text_line(t0 + timedelta(minutes=30), 1003), text_line(t0 + timedelta(minutes=20), 1009)] + first
+    download("2026-09-01T02:15Z", second, base + 3600)
+    run()
+    out = spark.read.parquet(f"{work}/out")
+    rows = sorted((r.event_time.replace(tzinfo=None), r.sea_level_pressure) for r in out.collect())
+    naive = t0.replace(tzinfo=None)
+    assert rows == [(naive, 1000.0), (naive + timedelta(minutes=10), 1001.0), (naive + timedelta(minutes=20), 1002.0),
+                    (naive + timedelta(minutes=20), 1009.0), (naive + timedelta(minutes=30), 1003.0)]
