@@ -254,3 +254,49 @@ def test_ingest_from_landed_files_picks_up_new_downloads_once(spark):
     naive = t0.replace(tzinfo=None)
     assert rows == [(naive, 1000.0), (naive + timedelta(minutes=10), 1001.0), (naive + timedelta(minutes=20), 1002.0),
                     (naive + timedelta(minutes=20), 1009.0), (naive + timedelta(minutes=30), 1003.0)]
+
+
+def test_block_stream_meets_its_arrival_guarantee(spark, odd_dir):
+    """Blocks whose reports all arrived before 31 newer ones equal the batch blocks."""
+    pieces = _split_log(spark, odd_dir, pieces=6)
+    folder = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    _deliver(pieces, folder, 0)
+    work = tempfile.mkdtemp(prefix="law-", dir="/tmp")
+    _run(queries.interrupt_block_changes(queries.decoded_stream(_source(spark, folder))), f"{work}/out", f"{work}/cp")
+    final = {(r.station_id, r.event_time, r.seq): r
+             for r in newest_revision(spark.read.parquet(f"{work}/out"), ["station_id", "event_time", "seq"]).collect()}
+
+    # Trigger in which each distinct report first arrived (pieces are triggers, in order).
+    first_trigger = {}
+    for i, piece in enumerate(pieces):
+        part = spark.read.parquet(piece)
+        for r in msg.decode_messages(part).select(*OBSERVATION_COLUMNS).collect():
+            first_trigger.setdefault((r.station_id, r.event_time, r.seq), i)
+    reports = _batch_reports(spark, odd_dir).select("station_id", "event_time", "seq").collect()
+    by_station = {}
+    for r in reports:
+        by_station.setdefault(r.station_id, []).append((r.event_time, r.seq))
+    for keys in by_station.values():
+        keys.sort()
+    blocks = {(r.station_id, r.event_time, r.seq): r
+              for r in context.interrupt_context(_batch_reports(spark, odd_dir)).collect()}
+
+    checked = 0
+    for sid, keys in by_station.items():
+        arrival = [first_trigger[(sid, t, q)] for t, q in keys]
+        for k, (t, q) in enumerate(keys):
+            block = range(max(0, k - 15), k + 1)
+            done = max(arrival[j] for j in block)
+            newer_before = sum(1 for j in range(k + 1, len(keys)) if arrival[j] < done)
+            if newer_before >= 31:
+                continue
+            checked += 1
+            got = final.get((sid, t, q))
+            want = blocks.get((sid, t, q))
+            if want is None:
+                assert got is None or got.op != "upsert"
+            else:
+                assert got is not None and got.op == "upsert"
+                assert (got.interrupted, got.context_time, got.context_seq) == (
+                    want.interrupted, want.context_time, want.context_seq)
+    assert checked > 0.8 * len(reports)
