@@ -300,3 +300,40 @@ def test_block_stream_meets_its_arrival_guarantee(spark, odd_dir):
                 assert (got.interrupted, got.context_time, got.context_seq) == (
                     want.interrupted, want.context_time, want.context_seq)
     assert checked > 0.8 * len(reports)
+
+
+def test_correction_stream_meets_its_arrival_guarantee(spark, odd_dir):
+    """Transitions of reports that arrived with their predecessor before 45 newer ones equal the batch ones."""
+    pieces = _split_log(spark, odd_dir, pieces=6)
+    folder = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    _deliver(pieces, folder, 0)
+    work = tempfile.mkdtemp(prefix="law-", dir="/tmp")
+    _run(queries.transition_changes(queries.decoded_stream(_source(spark, folder))), f"{work}/out", f"{work}/cp")
+    rows = newest_revision(spark.read.parquet(f"{work}/out"), ["station_id", "event_time", "seq", "channel", "kind"])
+    upserts = {}
+    for r in rows.filter("op = 'upsert'").collect():
+        upserts.setdefault((r.station_id, r.event_time, r.seq), set()).add((r.channel, r.kind))
+
+    first_trigger = {}
+    for i, piece in enumerate(pieces):
+        for r in msg.decode_messages(spark.read.parquet(piece)).select(*OBSERVATION_COLUMNS).collect():
+            first_trigger.setdefault((r.station_id, r.event_time, r.seq), i)
+    reports = _batch_reports(spark, odd_dir)
+    want = {}
+    for kind, df in (("interrupt", transitions.channel_interrupts(reports)), ("recovery", transitions.channel_recoveries(reports))):
+        for r in df.collect():
+            want.setdefault((r.station_id, r.event_time, r.seq), set()).add((r.channel, kind))
+    by_station = {}
+    for r in reports.select("station_id", "event_time", "seq").collect():
+        by_station.setdefault(r.station_id, []).append((r.event_time, r.seq))
+    checked = 0
+    for sid, keys in by_station.items():
+        keys.sort()
+        arrival = [first_trigger[(sid, t, q)] for t, q in keys]
+        for k, (t, q) in enumerate(keys):
+            done = max(arrival[max(0, k - 1): k + 1])
+            if sum(1 for j in range(k + 1, len(keys)) if arrival[j] < done) >= 45:
+                continue
+            checked += 1
+            assert upserts.get((sid, t, q), set()) == want.get((sid, t, q), set()), (sid, t, q)
+    assert checked > 0.8 * sum(len(v) for v in by_station.values())
