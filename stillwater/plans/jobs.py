@@ -96,7 +96,9 @@ def load_feeds_job(spark: SparkSession, catalog: DataFrame, listing: DataFrame,
     2. Find each feed's newest file; parse its lines (rejects quarantined).
     3. Publish the accepted lines, repeats included, in time order.
     4. Mark LOADED when a file was found, else ERROR (catalog written).
-    A rerun on the written catalog selects nothing already loaded.
+    If publishing fails, the selected feeds are written as ERROR to
+    ``<out_root>/catalog_failed`` before the error is raised. A rerun on the
+    written catalog selects nothing already loaded.
     """
     ensure_checkpoint_dir(spark)
     log_path = log_path or f"{out_root}/message_log"
@@ -109,8 +111,13 @@ def load_feeds_job(spark: SparkSession, catalog: DataFrame, listing: DataFrame,
     wanted = resolved.filter(F.col("path").isNotNull()).select("path", "station_id")
     file_lines = lines.join(wanted.select("path"), "path", "left_semi")
     accepted, rejected = feed_text.parse_feed_lines(file_lines)
-    rejected.write.mode("overwrite").parquet(f"{out_root}/rejected_lines")
-    appended = publish(spark, accepted.select(*OBSERVATION_COLUMNS), log_path)
+    try:
+        rejected.write.mode("overwrite").parquet(f"{out_root}/rejected_lines")
+        appended = publish(spark, accepted.select(*OBSERVATION_COLUMNS), log_path)
+    except Exception:
+        # The load failed as a whole: record every selected feed as ERROR, then fail.
+        write_catalog(cat.set_feed_status(loading, selected, "ERROR"), f"{out_root}/catalog_failed")
+        raise
     counts = appended.groupBy("topic").agg(F.count(F.lit(1)).alias("published"))
 
     result = resolved.withColumn("topic", F.concat(F.col("station_id"), F.lit("-TXT"))).join(
