@@ -10,6 +10,7 @@ nor a restart change them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -154,7 +155,8 @@ def _alerts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     schema = stateful.SNAPSHOT_DDL + ", alert string, batch_id bigint"
     try:
         out = spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException:
+        # No trigger produced an alert of this kind, so nothing was written.
         out = spark.createDataFrame([], schema)
     final = newest_revision(out.drop("batch_id"), ["station_id"])
     return final.drop("revision")
