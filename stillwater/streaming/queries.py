@@ -95,47 +95,51 @@ def latest_reports(decoded: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- expiry
 
 EXPIRY_DDL = "station_id string, last_event_time timestamp, reports bigint, op string, expired_at timestamp"
-EXPIRY_STATE_DDL = "last_time bigint, reports bigint"
 
 
-def _expiry(key, frames, state, idle_ms: int):
+def _expiry(key, frames, state, idle_ms: int, block_size: int = BLOCK_SIZE):
+    """Detector state with an event-time timeout: kept up to date on input, evicted when idle."""
     import pandas as pd
 
+    from stillwater.streaming import detector as det
+
     station = key[0]
     if state.hasTimedOut:
-        last_time, reports = state.get
+        st = det.from_state(state.get)
+        last = int(st.reports.times[-1]) if len(st.reports) else 0
         state.remove()
-        watermark = state.getCurrentWatermarkMs()
         yield pd.DataFrame([{
             "station_id": station,
-            "last_event_time": pd.Timestamp(int(last_time) * 1000, tz="UTC"),
-            "reports": int(reports),
+            "last_event_time": det.micros_to_ts(last),
+            "reports": len(st.reports),
             "op": "expired",
-            "expired_at": pd.Timestamp(int(watermark) * 1_000_000, tz="UTC"),
+            "expired_at": pd.Timestamp(int(state.getCurrentWatermarkMs()) * 1_000_000, tz="UTC"),
         }])
         return
-    last_time, reports = state.get if state.exists else (None, 0)
-    for pdf in frames:
-        t = pd.to_datetime(pdf["event_time"], utc=True).astype("int64").max() // 1000
-        last_time = int(t) if last_time is None else max(int(last_time), int(t))
-        reports += len(pdf)
-    state.update((last_time, reports))
-    state.setTimeoutTimestamp(last_time // 1000 + idle_ms)
+    incoming, _ = det.from_frames(frames)
+    st = det.from_state(state.get) if state.exists else det.StationState(det.empty_reports())
+    merged, _late = det.admit(st, incoming)
+    kept, dropped = det.tail(merged, det.history_depth(block_size))
+    evicted = st.evicted if dropped is None or (st.evicted is not None and st.evicted >= dropped) else dropped
+    state.update(det.to_state(det.StationState(kept, st.revision + 1, evicted)))
+    state.setTimeoutTimestamp(int(kept.times[-1]) // 1000 + idle_ms)
     yield pd.DataFrame(columns=["station_id", "last_event_time", "reports", "op", "expired_at"])
 
 
 def station_expiry(decoded: DataFrame, idle: str = "6 hours", lateness: str = "1 hour") -> DataFrame:
-    """Stations with no report for ``idle`` event time get their state evicted and one ``expired`` row.
+    """Evicts the detector state (retained reports) of stations idle for ``idle`` of event time.
 
-    The watermark (``lateness`` behind the newest event time) drives the
-    event-time timeout; reports later than the watermark are dropped.
+    Each eviction emits one ``expired`` row. The watermark (``lateness``
+    behind the newest event time) drives the event-time timeout; reports
+    later than the watermark are dropped, and a station that reports again
+    after eviction starts from empty state.
     """
     idle_ms = int(spark_interval_seconds(idle) * 1000)
     func = functools.partial(_expiry, idle_ms=idle_ms)
     ship_package(decoded.sparkSession)
     watermarked = decoded.withWatermark("event_time", lateness)
     return watermarked.groupBy("station_id").applyInPandasWithState(
-        func, EXPIRY_DDL, EXPIRY_STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout
+        func, EXPIRY_DDL, stateful.det.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 

@@ -91,3 +91,16 @@ def test_active_set_ignores_reports_older_than_the_last_accepted_one():
     frames[0]["topic"], frames[0]["partition"], frames[0]["offset"] = "ABCD1-TXT", 0, [0, 1, 2]
     out = pd.concat(list(stateful.active_updates(("ABCD1",), iter(frames), state)))
     assert list(out["active"]) == [["wind_speed"]] and out["seq"].iloc[0] == 3
+
+
+def test_idle_station_state_is_evicted_with_one_expired_row():
+    from stillwater.streaming import queries
+
+    state = FakeState()
+    out = pd.concat(list(queries._expiry(("ABCD1",), iter(frame([(0, 1, ()), (10, 2, ())])), state, idle_ms=3_600_000)))
+    assert out.empty and state.exists and len(state.value[0]) == 2
+    assert state.timeout == int(pd.Timestamp(T0 + timedelta(minutes=10)).value // 1_000_000) + 3_600_000
+    state.hasTimedOut = True
+    state.getCurrentWatermarkMs = lambda: 10**12
+    out = pd.concat(list(queries._expiry(("ABCD1",), iter([]), state, idle_ms=3_600_000)))
+    assert list(out["op"]) == ["expired"] and out["reports"].iloc[0] == 2 and not state.exists
