@@ -22,7 +22,12 @@ def merged_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct file reports written once to the checkpoint folder, for jobs that read them in several branches."""
+    """Distinct file reports written once to the checkpoint folder.
+
+    For jobs that read the reports in branches with different column needs
+    (a per-day summary beside a window, say): Spark would otherwise parse and
+    merge the raw lines once per branch.
+    """
     return materialize(merged_file_reports(spark, data_dir))
 
 
@@ -33,7 +38,7 @@ def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's position (oldest first) and recency (newest first) in its station."""
-    return merge.order_observations(merged_file_reports(spark, data_dir))
+    return merge.order_observations(shared_file_reports(spark, data_dir))
 
 
 def channel_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def channel_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every report, the channels missing now that reported earlier at the station."""
-    return transitions.active_interrupts(merged_file_reports(spark, data_dir))
+    return transitions.active_interrupts(shared_file_reports(spark, data_dir))
 
 
 def channel_outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stillwater.operators import arrival, context, merge
 from stillwater.operators import catalog as cat
-from stillwater.plans.detection import merged_file_reports
+from stillwater.plans.detection import merged_file_reports, shared_file_reports
 from stillwater.plans.tables import read_table
 from stillwater.schema import FEED_TYPES, OBSERVATION_COLUMNS
 from stillwater.session import ensure_checkpoint_dir, new_work_dir
@@ -78,7 +78,7 @@ def text_block_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the distinct file reports to a new message log, in time order per topic."""
     log = new_work_dir(spark, "message-log")
-    return publish(spark, merged_file_reports(spark, data_dir), log)
+    return publish(spark, shared_file_reports(spark, data_dir), log)
 
 
 @dataclass
