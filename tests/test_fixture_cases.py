@@ -288,3 +288,17 @@ def test_reading_station_text_files(spark):
     assert [n for n, _ in got] == [1, 2, 3, 4, 5] and got[2][1] == body[2]
     merged = merge.merge_observations(feed_text.read_observations(lines))
     assert [r.channel for r in transitions.channel_interrupts(merged).collect()] == ["tide"]
+
+
+def test_revised_report_between_downloads(spark):
+    from stillwater.operators import merge as merge_ops
+
+    changed = list(FULL)
+    changed[7] = 1013.9
+    rows = [("landing/d1/abcd1.txt", line(T0, FULL)), ("landing/d2/abcd1.txt", line(T0, changed)),
+            ("landing/d3/abcd1.txt", line(T0, FULL)), ("landing/d2/abcd1.txt", line(T0 + timedelta(minutes=10), FULL)),
+            ("landing/d3/abcd1.txt", line(T0 + timedelta(minutes=10), FULL))]
+    typed = feed_text.type_observations(lines_df(spark, rows), keep=("path", "file_modified_at"))
+    got = merge_ops.revised_reports(typed).collect()
+    assert [(r.event_time.replace(tzinfo=None), r.versions, r.files) for r in got] == [(T0.replace(tzinfo=None), 2, 3)]
+    assert merge.merge_observations(feed_text.read_observations(lines_df(spark, rows))).count() == 3
