@@ -17,7 +17,14 @@ extra *carry* rows, the reports that precede it from earlier buckets:
   execution broadcasts that summary when its measured size is small.
 
 Window functions over ``Window.partitionBy(key, "_bucket")`` then see a
-bounded partition per task, and carry rows are dropped at the end.
+bounded partition per task, and carry rows are dropped at the end. For merged
+reports a bucket holds at most one report per distinct report time, so its
+size is bounded by the station's reporting rate, not by its share of the data.
+
+Pass ``with_history`` only the columns the caller uses: the carried rows are
+built from every column, so extra columns that the data branch prunes would
+make the two branches read differently shaped inputs and Spark would compute
+the input once per branch instead of sharing one shuffle.
 """
 
 from __future__ import annotations
