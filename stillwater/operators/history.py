@@ -105,13 +105,22 @@ def with_bucket_prefix(
     summary = data.groupBy(*keys, BUCKET).agg(*[a.alias(f"_in_{n}") for n, a in aggs.items()])
     order = Window.partitionBy(*keys).orderBy(BUCKET)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
+    # A whole-partition frame is aggregated once per key, so "later" is the
+    # total minus earlier and own, rather than a per-row following frame.
+    whole = Window.partitionBy(*keys)
     prefix = summary.select(
         *keys,
         BUCKET,
         *[F.col(f"_in_{n}") for n in aggs],
         *[F.coalesce(F.sum(f"_in_{n}").over(before), F.lit(0)).alias(f"_before_{n}") for n in aggs],
-        *[F.coalesce(F.sum(f"_in_{n}").over(after), F.lit(0)).alias(f"_after_{n}") for n in aggs],
+        *[F.sum(f"_in_{n}").over(whole).alias(f"_total_{n}") for n in aggs],
+    )
+    prefix = prefix.select(
+        *keys,
+        BUCKET,
+        *[F.col(f"_in_{n}") for n in aggs],
+        *[F.col(f"_before_{n}") for n in aggs],
+        *[(F.col(f"_total_{n}") - F.col(f"_before_{n}") - F.col(f"_in_{n}")).alias(f"_after_{n}") for n in aggs],
     )
     return data.join(prefix, [*keys, BUCKET])
 
