@@ -1,7 +1,8 @@
-"""Column expressions reused across operators: ids, feeds, statuses, channels."""
+"""Column expressions reused across operators (ids, feeds, statuses, channels) and DataFrame helpers."""
 
 from stillwater.functions.channels import channel_names_where, null_safe_equal_readings
 from stillwater.functions.feeds import feed_name, is_feed_type, status_code, status_description
+from stillwater.functions.frames import materialize, rows_where, spread
 from stillwater.functions.stations import canonical_station_id, station_id_from_path, station_kind
 
 __all__ = [
@@ -9,7 +10,10 @@ __all__ = [
     "channel_names_where",
     "feed_name",
     "is_feed_type",
+    "materialize",
     "null_safe_equal_readings",
+    "rows_where",
+    "spread",
     "station_id_from_path",
     "station_kind",
     "status_code",
