@@ -197,3 +197,19 @@ def test_transition_counts(spark, case):
                          max(its).replace(tzinfo=None) if its else None, c in down))
     cols = ["station_id", "channel", "interrupts", "recoveries", "first_interrupt", "last_interrupt", "down_at_end"]
     assert _rows(detection.channel_transition_counts(spark, d), cols) == sorted(want, key=repr)
+
+
+def test_detection_at_the_middle_scale(spark, data_root):
+    """Interrupts, blocks and active sets over the 0.01 tables, across many more day boundaries."""
+    import os
+
+    d = os.path.join(data_root, "sf0.01")
+    _, _, merged = _brute(spark, d)
+    t = bf.transitions(merged)
+    assert _rows(detection.channel_interrupts(spark, d), ["station_id", "event_time", "seq", "channel"]) == _naive(
+        [(s, ts, q, c) for s, ts, q, i, _ in t for c in i])
+    want_blocks = _naive([(s, ts, q, tuple(i), tuple(ct), tuple(cs)) for s, ts, q, i, ct, cs in bf.context_blocks(merged)])
+    assert _rows(detection.interrupt_context(spark, d),
+                 ["station_id", "event_time", "seq", "interrupted", "context_time", "context_seq"]) == want_blocks
+    want_active = _naive([(s, ts, q, tuple(a)) for s, ts, q, a in bf.active(merged)])
+    assert _rows(detection.active_interrupts(spark, d), ["station_id", "event_time", "seq", "active"]) == want_active
