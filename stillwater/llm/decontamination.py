@@ -47,6 +47,7 @@ class ItemAutomaton:
             last = 0
             for word in words:
                 last = self._extend(last, word)
+        self.shortest = min((min(window, len(words)) for _, words in listed), default=window)
         self._name_items(listed)
 
     def _new_state(self, length: int, link: int, following: dict[bytes, int]) -> int:
@@ -93,13 +94,39 @@ class ItemAutomaton:
             mine = tuple((size, frozenset(names)) for size, names in own.get(state, {}).items())
             self.ends[state] = self.ends[self.link[state]] + mine
 
+    def _regions(self, words: list[bytes]) -> list[tuple[int, int]]:
+        """The parts of ``words`` that can hold a window.
+
+        A window of more than ``step`` words covers some of every ``step``-th pair
+        of neighbouring words, and that pair is then in an item too.
+        """
+        step = self.shortest - 1
+        if step < 2:
+            return [(0, len(words))]
+        follow, root = self.next, self.next[0]
+        reach, out = self.window - 1, []
+        for at, (word, after) in enumerate(zip(words[step - 1 :: step], words[step::step])):
+            if word in root and after in follow[root[word]]:
+                middle = (at + 1) * step - 1
+                first = max(0, middle - reach)
+                if out and out[-1][1] >= first:
+                    first = out.pop()[0]
+                out.append((first, min(len(words), middle + reach + 1)))
+        return out
+
     def scan(self, words: list[bytes]) -> tuple[set[str], list[tuple[int, int]]]:
         """The items with a window in ``words``, and the word ranges (first, past the last) that windows cover."""
-        follow, link, length, ends = self.next, self.link, self.length, self.ends
         found: set[str] = set()
         spans: list[tuple[int, int]] = []
+        for first, end in self._regions(words):
+            self._stream(words[first:end], first, found, spans)
+        return found, spans
+
+    def _stream(self, words: list[bytes], offset: int, found: set[str], spans: list[tuple[int, int]]) -> None:
+        """Follows ``words``, which start at ``offset``, through the automaton and adds what they match."""
+        follow, link, length, ends = self.next, self.link, self.length, self.ends
         state = matched = 0
-        for at, word in enumerate(words):
+        for at, word in enumerate(words, offset):
             target = follow[state].get(word)
             if target is None:
                 while target is None and state:
@@ -115,14 +142,13 @@ class ItemAutomaton:
                 longest = 0
                 for size, names in ends[state]:
                     if size <= matched:
-                        found |= names
+                        found.update(names)
                         longest = max(longest, size)
                 if longest:
                     first = at + 1 - longest
                     while spans and spans[-1][1] >= first:
                         first = min(first, spans.pop()[0])
                     spans.append((first, at + 1))
-        return found, spans
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:

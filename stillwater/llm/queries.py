@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwater.llm import decontamination, simhash
+from stillwater.llm import bpe, decontamination, simhash
 from stillwater.session import ensure_checkpoint_dir
 
 
@@ -37,3 +39,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = simhash.add_fingerprints(_table(spark, data_dir, "documents", "doc_id", "text")).drop("text").checkpoint()
     found = simhash.group_near_duplicates(docs)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: digests of its byte-level BPE ids and of the bytes they decode to.
+
+    ``tokenizer_dir`` holds the rank file; the default is the environment's TOKENIZER_DIR.
+    """
+    return token_digests(_table(spark, data_dir, "documents", "doc_id", "text"), tokenizer_dir)
+
+
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    ranks = bpe.read_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    ids = bpe.add_token_ids(docs.select("doc_id", "text"), ranks).drop("text")
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _sha256(bpe.decoded(F.col("ids"), ranks)).alias("decoded_sha256"),
+    )

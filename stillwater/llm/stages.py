@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwater.llm import decontamination, simhash
+from stillwater.llm import decontamination, queries, simhash
 from stillwater.llm.batches import unused_column
 from stillwater.session import ensure_checkpoint_dir
 
@@ -34,3 +34,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = unused_column(docs, "leaks")
     return decontamination.remove_items(decontamination.find_items(docs, items, found), found)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Per document: its number of byte-level BPE ids and digests of the ids and of the decoded bytes."""
+    return queries.token_digests(docs)
