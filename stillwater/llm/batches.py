@@ -43,12 +43,13 @@ def sliced(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
 
 
 def add_from_text(
-    df: DataFrame, make: Callable[[], Callable[[list[bytes]], pa.Array]], kind: str, into: str, text: str = "text"
+    df: DataFrame, make: Callable[[], Callable[..., pa.Array]], kind: str, into: str, text: str = "text", other: str | None = None
 ) -> DataFrame:
     """Adds column ``into`` of SQL type ``kind``, computed from the whole texts.
 
     ``make`` runs once in each task and returns the function that turns a list
-    of texts into an Arrow array. A column that is already called ``into`` is
+    of texts, and the Arrow array of column ``other`` if one is named, into an
+    Arrow array. A column that is already called ``into`` is
     an error; see :func:`unused_column`.
     """
     if into.lower() in {c.lower() for c in df.columns}:
@@ -59,7 +60,7 @@ def add_from_text(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in sliced(batches, text):
-            made = apply(texts_of(batch[text]))
+            made = apply(texts_of(batch[text]), *([batch[other]] if other else []))
             yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, into])
 
     return df.mapInArrow(run, schema)

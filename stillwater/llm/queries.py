@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwater.llm import bpe, decontamination, simhash
+from stillwater.llm import bpe, decontamination, simhash, substring_dedup
 from stillwater.session import ensure_checkpoint_dir
 
 
@@ -58,3 +58,10 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         _sha256(bpe.decoded(F.col("ids"), ranks)).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left once all passages of 35 words that start elsewhere too are removed."""
+    found = substring_dedup.find_repeated_passages(_table(spark, data_dir, "documents", "doc_id", "text"))
+    kept = substring_dedup.add_kept_text(found)
+    return kept.select("doc_id", "kept.n_words", "kept.n_removed", _sha256(F.col("kept.text")).alias("kept_sha256"))

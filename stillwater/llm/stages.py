@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwater.llm import decontamination, queries, simhash
+from stillwater.llm import decontamination, queries, simhash, substring_dedup
 from stillwater.llm.batches import unused_column
 from stillwater.session import ensure_checkpoint_dir
 
@@ -29,6 +29,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return keyed.join(stay, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Passages of 35 words or more that start elsewhere too are cut; documents of which nothing is left go.
+
+    Documents without such passages keep their text as it is.
+    """
+    repeats = unused_column(docs, "repeats")
+    kept = unused_column(docs, "kept")
+    found = substring_dedup.add_kept_text(substring_dedup.find_repeated_passages(docs, repeats), repeats, kept)
+    removed, words = F.col(f"{kept}.n_removed"), F.col(f"{kept}.n_words")
+    text = F.when(removed > 0, F.col(f"{kept}.text")).otherwise(F.col("text"))
+    return found.where((removed == 0) | (removed < words)).withColumn("text", text).select(*docs.columns)
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Passages of test items are cut out; documents that are mostly such passages go."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
