@@ -49,20 +49,26 @@ def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _anchors_of_texts(length: int):
-    """From texts to the anchors of each text, one for each place."""
+    """From texts to the anchors of each text and how many places each has there."""
 
     def apply(texts: list[bytes]) -> pa.Array:
         words = Words.of(texts)
         _, anchor, runs = _anchors(words, length)
         places = np.unique(anchor)
-        ends = np.searchsorted(places, words.first).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(runs[places].view(np.int64)))
+        text = words.text_of()[places]
+        order = np.lexsort((runs[places], text))
+        text, value = text[order], runs[places][order]
+        first = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(value, prepend=value[:1]) != 0))
+        ends = np.searchsorted(text[first], np.arange(len(texts) + 1)).astype(np.int32)
+        counts = np.diff(first, append=len(text))
+        pairs = pa.StructArray.from_arrays([pa.array(value[first].view(np.int64)), pa.array(counts)], ["anchor", "places"])
+        return pa.ListArray.from_arrays(pa.array(ends), pairs)
 
     return apply
 
 
-def _stretches(key: str, text: str, length: int, with_text: bool):
-    """Rows for the stretches around the anchors listed in ``anchors``; those also in ``common`` go passage by passage."""
+def _stretches(key: str, text: str, marked: str, length: int, with_text: bool):
+    """Rows for the stretches around the anchors in ``marked``; those marked as common go passage by passage."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, text):
@@ -73,12 +79,10 @@ def _stretches(key: str, text: str, length: int, with_text: bool):
             hashes = runs[anchor].view(np.int64)
             keep, alone = np.zeros(len(passage), bool), np.zeros(len(passage), bool)
             bounds = np.searchsorted(passage, words.first)
-            for a, b, listed, common in zip(
-                bounds[:-1], bounds[1:], batch["anchors"].to_pylist(), batch["common"].to_pylist(), strict=True
-            ):
-                keep[a:b] = np.isin(hashes[a:b], listed)
-                if common:
-                    alone[a:b] = np.isin(hashes[a:b], common)
+            for a, b, marks in zip(bounds[:-1], bounds[1:], batch[marked].to_pylist(), strict=True):
+                keep[a:b] = np.isin(hashes[a:b], marks["anchors"])
+                if marks["common"]:
+                    alone[a:b] = np.isin(hashes[a:b], marks["common"])
             passage, anchor, hashes, alone = passage[keep], anchor[keep], hashes[keep], alone[keep]
             if not len(passage):
                 continue
@@ -168,25 +172,27 @@ def find_repeated_passages(
     key = unused_column(docs, "row_key")
     keyed = docs.withColumn(key, F.xxhash64(*docs.columns))
     found = unused_column(keyed, "found")
-    anchors = add_from_text(keyed.select(key, text), lambda: _anchors_of_texts(length), "array<bigint>", found, text)
-    anchors = anchors.select(F.col(key).alias("row"), F.explode(found).alias("anchor"))
-    counted = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    kind = "array<struct<anchor:bigint,places:bigint>>"
+    anchors = add_from_text(keyed.select(key, text), lambda: _anchors_of_texts(length), kind, found, text)
+    anchors = anchors.select(F.col(key).alias("row"), F.inline(found))
+    counted = anchors.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1")
     common = F.when(F.col("n") > common_anchor, F.col("anchor"))
-    marked = anchors.join(counted, "anchor").groupBy("row")
-    marked = marked.agg(F.collect_set("anchor").alias("anchors"), F.collect_set(common).alias("common")).checkpoint()
+    lists = F.struct(F.collect_set("anchor").alias("anchors"), F.collect_set(common).alias("common"))
+    marked = anchors.join(counted, "anchor").groupBy(F.col("row").alias(key)).agg(lists.alias(found)).checkpoint()
 
-    suspect = keyed.join(marked, keyed[key] == marked["row"]).select(key, text, "anchors", "common")
+    # All columns go along, so that this shuffle of the texts also serves the last join.
+    suspect = keyed.join(marked, key)
     kind = "row bigint, start bigint, shard bigint, content bigint"
-    stretches = suspect.mapInArrow(_stretches(key, text, length, True), f"{kind}, stretch binary")
+    stretches = suspect.mapInArrow(_stretches(key, text, found, length, True), f"{kind}, stretch binary")
     distinct = stretches.groupBy("shard", "content").agg(F.count("*").alias("copies"), F.first("stretch").alias("stretch"))
     dealt = distinct.repartition("shard").sortWithinPartitions("shard")
     repeated = dealt.mapInArrow(_search(length, index_words), "shard bigint, content bigint, first bigint, last bigint")
-    places = suspect.mapInArrow(_stretches(key, text, length, False), kind)
+    places = suspect.mapInArrow(_stretches(key, text, found, length, False), kind)
     spans = places.join(repeated, ["shard", "content"]).select(
         "row", F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")).alias("span")
     )
-    spans = spans.groupBy("row").agg(F.collect_set("span").alias(into))
-    return keyed.join(spans, keyed[key] == spans["row"], "left").drop(key, "row")
+    spans = spans.groupBy(F.col("row").alias(key)).agg(F.collect_set("span").alias(into))
+    return keyed.join(spans, key, "left").drop(key)
 
 
 def add_kept_text(docs: DataFrame, repeats: str = "repeats", into: str = "kept", text: str = "text") -> DataFrame:
