@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwater.llm import bpe, decontamination, simhash, substring_dedup
+from stillwater.llm import bpe, decontamination, html_text, quality_rules, sharding, simhash, substring_dedup, toxicity
 from stillwater.session import ensure_checkpoint_dir
 
 
@@ -65,3 +65,49 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = substring_dedup.find_repeated_passages(_table(spark, data_dir, "documents", "doc_id", "text"))
     kept = substring_dedup.add_kept_text(found)
     return kept.select("doc_id", "kept.n_words", "kept.n_removed", _sha256(F.col("kept.text")).alias("kept_sha256"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text, one line for each block, without navigation, notices, adverts and comments."""
+    found = html_text.add_main_text(_table(spark, data_dir, "pages", "page_id", "url", "html"), "text")
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def _learnable(labels: DataFrame) -> DataFrame:
+    """Labels that models may learn from; the fifth of ids held out serves to measure them."""
+    return labels.where(~_held_out())
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity from 0 to 1, learned from the labels that are not held out."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    model = toxicity.train_on(docs, _learnable(_table(spark, data_dir, "labels", "doc_id", "toxic")))
+    scored = toxicity.add_scores(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: text statistics, the base rules and the verdict of rules learned from quality labels."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    rows = quality_rules.labelled_measures(docs, _table(spark, data_dir, "labels", "doc_id", "quality"), "quality")
+    keeps = quality_rules.verdict(quality_rules.learn_rejections(rows, "quality"))
+    found = quality_rules.add_statistics(docs).withColumn("base_failed", quality_rules.base_failed())
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return found.select("doc_id", *[f"stats.{n}" for n in names], "base_failed", (~F.col("base_failed") & keeps).alias("kept"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Per document: its shard and slot after the documents, dealt by a hash of their id, are evened out."""
+    body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    docs = _table(spark, data_dir, "documents", "doc_id", "text").select(
+        "doc_id",
+        (F.octet_length(body) + 8).cast("bigint").alias("size"),
+        F.crc32(body).alias("text_crc32"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("old_shard"),
+    )
+    dealt = sharding.reshard(docs, shards, "old_shard", "size", ["doc_id", "text_crc32"])
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
