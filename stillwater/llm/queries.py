@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwater.llm import bpe, decontamination, html_text, quality_rules, sharding, simhash, substring_dedup, toxicity
+from stillwater.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    lm_scoring,
+    quality_rules,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+    training_order,
+)
 from stillwater.session import ensure_checkpoint_dir
 
 
@@ -49,8 +60,12 @@ def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     return token_digests(_table(spark, data_dir, "documents", "doc_id", "text"), tokenizer_dir)
 
 
+def _ranks(tokenizer_dir: str | None) -> dict[bytes, int]:
+    return bpe.read_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+
+
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    ranks = bpe.read_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    ranks = _ranks(tokenizer_dir)
     ids = bpe.add_token_ids(docs.select("doc_id", "text"), ranks).drop("text")
     return ids.select(
         "doc_id",
@@ -82,11 +97,15 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0, F.lit(False))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents that are not held out."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return toxicity.train_on(docs, _learnable(_table(spark, data_dir, "labels", "doc_id", "toxic")))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its toxicity from 0 to 1, learned from the labels that are not held out."""
-    docs = _table(spark, data_dir, "documents", "doc_id", "text")
-    model = toxicity.train_on(docs, _learnable(_table(spark, data_dir, "labels", "doc_id", "toxic")))
-    scored = toxicity.add_scores(docs, model)
+    scored = toxicity.add_scores(_table(spark, data_dir, "documents", "doc_id", "text"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -111,3 +130,17 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
     dealt = sharding.reshard(docs, shards, "old_shard", "size", ["doc_id", "text_crc32"])
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its loss a word under models of good documents and of all, and the difference (lower: more like good ones)."""
+    good = _table(spark, data_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    docs = _table(spark, data_dir, "documents", "doc_id", "text").join(good, "doc_id", "left")
+    found = lm_scoring.add_losses(docs, lm_scoring.count_pairs(docs, "good"), "good")
+    return found.select("doc_id", "lm.*")
+
+
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, key: int = 20_260) -> DataFrame:
+    """The documents' token ids as sequences of 1,024 in the training order of ``key``, with shard and place."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return training_order.in_training_order(training_order.token_sequences(docs, _ranks(tokenizer_dir)), key)

@@ -8,11 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stillwater.llm import decontamination, queries, simhash, substring_dedup
+from stillwater.llm import decontamination, queries, simhash, substring_dedup, toxicity
 from stillwater.llm.batches import unused_column
 from stillwater.session import ensure_checkpoint_dir
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the toxicity model scores 0.5 or more go."""
+    score = unused_column(docs, "score")
+    return toxicity.add_scores(docs, queries.toxicity_model(spark, data_dir), score).where(f"{score} < 0.5").drop(score)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group stays: the one with the smallest id.
 
