@@ -12,8 +12,11 @@ from stillwater.llm import stages
 from stillwater.session import new_work_dir
 
 STAGES = [
+    ("toxicity", stages.drop_toxic),
     ("simhash near-dedup", stages.drop_near_duplicates),
+    ("substring dedup", stages.drop_repeated_passages),
     ("benchmark decontamination", stages.drop_benchmark_passages),
+    ("byte-level bpe", stages.tokenize),
 ]
 
 
