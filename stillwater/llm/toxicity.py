@@ -38,13 +38,19 @@ def _read(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, words.hashes % np.uint64(_WORD_SLOTS), mixed(runs) % np.uint64(_CHAR_SLOTS)
 
 
-def _leanings(slots: np.ndarray, doc: np.ndarray, toxic: np.ndarray, size: int, prior: float = 5.0) -> np.ndarray:
-    """For each slot, the log of how much more often toxic documents have it than others; 0 if neither tell."""
-    pairs = np.unique(doc.astype(np.uint64) * np.uint64(size) + slots)
-    owner, slot = toxic[(pairs // np.uint64(size)).astype(np.int64)], (pairs % np.uint64(size)).astype(np.int64)
-    bad, good = np.bincount(slot[owner], minlength=size), np.bincount(slot[~owner], minlength=size)
-    share = np.clip(toxic.mean(), 0.01, 0.99)
-    return (np.log((bad + prior * share) / (good + prior * (1 - share))) - np.log(share / (1 - share))).astype(np.float32)
+def _leanings(counts: np.ndarray, toxic_share: float, prior: float = 5.0) -> np.ndarray:
+    """From the toxic and other texts that hold each slot: the log of how much more often toxic ones do; 0 if neither tell."""
+    share = np.clip(toxic_share, 0.01, 0.99)
+    odds = (counts[1] + prior * share) / (counts[0] + prior * (1 - share))
+    return (np.log(odds) - np.log(share / (1 - share))).astype(np.float32)
+
+
+def _count_texts(counts: np.ndarray, slots: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> None:
+    """Adds to ``counts`` how many other (row 0) and toxic (row 1) texts hold each slot."""
+    size = counts.shape[1]
+    pairs = np.unique(text * size + slots.astype(np.int64))
+    for row in (0, 1):
+        counts[row] += np.bincount(pairs[toxic[pairs // size] == row] % size, minlength=size).astype(np.int32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -166,10 +172,10 @@ def _new_weights(random: np.random.Generator) -> dict[str, np.ndarray]:
     return {k: (random.normal(0, 0.3, s) * (not k.endswith("bias"))).astype(np.float32) for k, s in shapes.items()}
 
 
-def _sliced(texts: list[bytes]):
+def _sliced(texts: list[bytes], limit: int = SLICE_BYTES // 4):
     part, size = [], 0
     for text in texts:
-        if part and size + len(text) > SLICE_BYTES:
+        if part and size + len(text) > limit:
             yield part
             part, size = [], 0
         part.append(text)
@@ -188,20 +194,17 @@ def train(texts: list[bytes], toxic: np.ndarray, passes: int = 12, seed: int = 3
     toxic = np.asarray(toxic, bool)
     random = np.random.default_rng(seed)
     half = np.arange(len(texts)) % 2 == 0
-    pairs = {"word": [], "char": []}
+    counts = np.zeros((2, _WORD_SLOTS), np.int32), np.zeros((2, _CHAR_SLOTS), np.int32)
     at = 0
     for part in _sliced([x for x, h in zip(texts, half, strict=True) if h]):
         words, slots, runs = _read(part)
-        ends = np.cumsum([len(x) + 2 for x in part])
-        for kind, slot, doc in (("word", slots, words.text_of()), ("char", runs, np.searchsorted(ends, np.arange(len(runs)), "right"))):
-            both = np.unique(np.minimum(doc + at, at + len(part) - 1).astype(np.uint64) << np.uint64(20) | slot)
-            pairs[kind].append(both)
+        label = toxic[half][at : at + len(part)].astype(np.int64)
+        ends = np.cumsum([len(x) + 2 for x in part])  # with the space before and the line break after each text
+        _count_texts(counts[0], slots, words.text_of(), label)
+        _count_texts(counts[1], runs, np.repeat(np.arange(len(part)), np.diff(ends, prepend=0)), label)
         at += len(part)
-    lean = []
-    for kind, size in (("word", _WORD_SLOTS), ("char", _CHAR_SLOTS)):
-        both = np.concatenate([np.empty(0, np.uint64), *pairs[kind]])
-        lean.append(_leanings(both & np.uint64((1 << 20) - 1), both >> np.uint64(20), toxic[half], size) if at else np.zeros(size, np.float32))
-    model = ToxicityModel(*lean, _new_weights(random))
+    share = toxic[half].mean() if at else 0.5
+    model = ToxicityModel(_leanings(counts[0], share), _leanings(counts[1], share), _new_weights(random))
 
     windows, owners, at = [np.empty((WINDOW, 0, _INPUTS), np.float32)], [np.empty(0, np.int64)], 0
     rest, rest_toxic = [x for x, h in zip(texts, half, strict=True) if not h], toxic[~half]
@@ -227,8 +230,8 @@ def train(texts: list[bytes], toxic: np.ndarray, passes: int = 12, seed: int = 3
 def _fit(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, passes: int, random: np.random.Generator) -> None:
     """Adam on the cross-entropy of the windows; toxic ones weigh as much as the others together."""
     weight = np.where(y == 1, 0.5 / max(y.mean(), 0.01), 0.5 / max(1 - y.mean(), 0.01)).astype(np.float32)
-    mean, square, step = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2)), None, 0
-    mean, square = mean
+    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    step = 0
     for turn in range(passes):
         order = random.permutation(len(y))
         for i in range(0, len(y), 128):
@@ -254,7 +257,7 @@ def _parting_logit(scores: np.ndarray, toxic: np.ndarray) -> float:
     return float((logit[best] + logit[min(best + 1, len(logit) - 1)]) / 2)
 
 
-def train_on(docs: DataFrame, labels: DataFrame, rows: int = 12_000, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+def train_on(docs: DataFrame, labels: DataFrame, rows: int = 6_000, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """A model of at most ``rows`` labelled documents, chosen by a hash of their id and held on the driver."""
     chosen = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull()).select(doc_id, label)
     chosen = chosen.orderBy(F.xxhash64(doc_id), doc_id, label).limit(rows)
