@@ -49,6 +49,12 @@ LABELLED_BLOCKS = """
  6 0.0 30 0.0  9 0.0 1 0 1
  2 1.0 30 0.0 35 0.0 1 0 1
 60 0.0  9 0.0  4 0.5 1 0 1
+30 0.0 20 0.0  1 0.0 1 0 1
+ 1 0.0  1 0.0  1 0.0 1 0 1
+ 9 0.0  5 0.0  0 0.0 1 0 1
+ 4 0.0 30 0.0  2 1.0 1 0 1
+50 0.0  1 0.0  9 0.9 1 0 1
+ 3 1.0 12 0.2  1 1.0 1 0 1
  1 1.0  1 1.0  1 1.0 1 1 0
  9 0.0 50 0.0 20 0.0 1 1 0
 45 0.0 30 0.0 30 0.0 1 1 0
