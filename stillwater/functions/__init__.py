@@ -2,7 +2,7 @@
 
 from stillwater.functions.channels import channel_names_where, null_safe_equal_readings
 from stillwater.functions.feeds import feed_name, is_feed_type, status_code, status_description
-from stillwater.functions.frames import materialize, rows_where, spread
+from stillwater.functions.frames import materialize, rows_where
 from stillwater.functions.stations import canonical_station_id, station_id_from_path, station_kind
 
 __all__ = [
@@ -13,7 +13,6 @@ __all__ = [
     "materialize",
     "null_safe_equal_readings",
     "rows_where",
-    "spread",
     "station_id_from_path",
     "station_kind",
     "status_code",

@@ -18,20 +18,6 @@ def rows_where(parsed: DataFrame, condition: Column, cols: list[Column]) -> Data
     return parsed.select(picked).select("_row.*")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a batch input that arrives in fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound; a few large row groups would otherwise leave most
-    cores idle. Large inputs already have enough splits and pass unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` once to the session's shared checkpoint folder and reads it from there.
 

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from stillwater.functions.feeds import feed_name, is_feed_type, status_code, status_description
 from stillwater.functions.stations import canonical_station_id, station_kind
-from stillwater.functions.time import utc_text, utc_timestamp_from_text
+from stillwater.functions.time import utc_fraction_text, utc_seconds_text, utc_timestamp_from_text
 from stillwater.schema import (
     CATALOG_SCHEMA,
     FIELD_FREQUENCY,
@@ -132,8 +132,8 @@ def catalog_to_fields(catalog: DataFrame) -> DataFrame:
 
 
 def last_report_text(ts: Column) -> Column:
-    seconds = utc_text(ts, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.regexp_replace(utc_text(ts, "SSSSSS"), "0+$", "")
+    seconds = utc_seconds_text(ts)
+    fraction = F.regexp_replace(utc_fraction_text(ts), "0+$", "")
     return F.when(ts.isNotNull(), F.concat(seconds, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction)))
 
 

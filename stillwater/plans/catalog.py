@@ -49,6 +49,12 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.read_stations(stored_catalog(spark, data_dir))
 
 
+def read_selected_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogued stations that the manifest names, with the status of their text feed."""
+    asked = read_table(spark, data_dir, "manifest").select(F.upper(F.trim("station_id")).alias("station_id"))
+    return read_stations(spark, data_dir).join(asked.filter("station_id <> ''").distinct(), "station_id", "left_semi")
+
+
 def lookup_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog status of each (station, feed) named in the manifest; NULL when unknown."""
     requests = manifest.manifest_requests(read_table(spark, data_dir, "manifest"))

@@ -121,6 +121,16 @@ def station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.station_silences(shared_file_reports(spark, data_dir))
 
 
+def channels_silent_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of channels that went silent in the same report, which points to a shared instrument."""
+    return profile.channels_silent_together(shared_file_reports(spark, data_dir))
+
+
+def station_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day: reports, channel interrupts and recoveries, and minutes of silence."""
+    return profile.station_health_daily(shared_file_reports(spark, data_dir))
+
+
 def revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports whose readings changed between downloads of the same station file."""
     lines = read_table(spark, data_dir, "feed_lines")

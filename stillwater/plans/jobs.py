@@ -25,7 +25,7 @@ from stillwater.plans.tables import read_table
 from stillwater.schema import FEED_TYPES, OBSERVATION_COLUMNS
 from stillwater.session import ensure_checkpoint_dir, new_work_dir
 from stillwater.sinks import blocks as block_sink
-from stillwater.sinks.catalog_store import read_catalog, write_catalog, write_manifest
+from stillwater.sinks.catalog_store import write_catalog, write_manifest
 from stillwater.sinks.message_log import publish_observations as publish
 from stillwater.sources import feed_text, files, manifest, messages
 
@@ -203,14 +203,16 @@ def bootstrap_station_catalog_job(spark: SparkSession, listing: DataFrame, catal
 
     Writes the actions (added / kept / removed) to ``<out_root>/actions`` and
     the new catalog, in store field form, to ``<out_root>/catalog``; the old
-    catalog is untouched. Returns the new catalog read back.
+    catalog is untouched. Returns the new catalog. It is not read back from the
+    field form, which has no row for an unreadable last report.
     """
     disk = cat.bootstrap_catalog(files.feed_file_inventory(listing))
     actions = cat.reconcile_catalog(catalog, disk)
     actions.write.mode("overwrite").parquet(f"{out_root}/actions")
     reconciled = spark.read.parquet(f"{out_root}/actions")
-    write_catalog(reconciled.filter(F.col("action") != "removed").drop("action"), f"{out_root}/catalog")
-    return read_catalog(spark, f"{out_root}/catalog")
+    catalog_now = reconciled.filter(F.col("action") != "removed").drop("action")
+    write_catalog(catalog_now, f"{out_root}/catalog")
+    return catalog_now
 
 
 def bootstrap_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stillwater.plans.tables import read_table
 from stillwater.schema import FEED_LINE_SCHEMA, MESSAGE_SCHEMA
@@ -22,16 +21,33 @@ from stillwater.sources import manifest
 from stillwater.streaming import ingest, monitor, queries, stateful
 
 
-def message_source(spark: SparkSession, data_dir: str, topics=None, files_per_trigger: int = 1) -> DataFrame:
-    """The folder's message log as a stream of files, limited to ``topics``."""
-    options = {"pathGlobFilter": "messages.parquet", "maxFilesPerTrigger": str(files_per_trigger)}
-    return queries.message_stream(spark, fmt="parquet", path=data_dir, options=options, topics=topics)
+def _stream_path(data_dir: str, table: str) -> str:
+    """A table's file or its folder of part files.
+
+    The braces make it a pattern that only this name matches: a file source
+    takes a plain path for a folder.
+    """
+    return f"{data_dir}/{{{table}.parquet}}"
+
+
+def _limit(files_per_trigger: int | None) -> dict[str, str]:
+    return {} if files_per_trigger is None else {"maxFilesPerTrigger": str(files_per_trigger)}
+
+
+def message_source(spark: SparkSession, data_dir: str, topics=None, files_per_trigger: int | None = None) -> DataFrame:
+    """The folder's message log as a stream, limited to ``topics``.
+
+    Part files of one table are in no order of arrival, so all that are there
+    come in one trigger; give ``files_per_trigger`` for files that arrive in order.
+    """
+    path = _stream_path(data_dir, "messages")
+    return queries.message_stream(spark, fmt="parquet", path=path, options=_limit(files_per_trigger), topics=topics)
 
 
-def feed_line_source(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The folder's file lines as a stream of files."""
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA).option("pathGlobFilter", "feed_lines.parquet")
-    return reader.option("maxFilesPerTrigger", str(files_per_trigger)).parquet(data_dir)
+def feed_line_source(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The folder's file lines as a stream; triggers as for :func:`message_source`."""
+    reader = spark.readStream.schema(FEED_LINE_SCHEMA).options(**_limit(files_per_trigger))
+    return reader.parquet(_stream_path(data_dir, "feed_lines"))
 
 
 def staged_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +63,12 @@ def _await(*running) -> None:
             raise q.exception()
 
 
-def _drain(*running, idle_batches: int = 0, timeout_s: float = 60.0) -> None:
+def _drain(*running, idle_batches: int = 0, timeout_s: float = 600.0) -> None:
     """Lets processing-time queries handle all available input, then stops them.
 
     ``idle_batches`` waits for that many further batches without input, which
-    is when event-time timeouts and watermarks are applied.
+    is when event-time timeouts and watermarks are applied. If they do not come
+    within ``timeout_s``, the result would be incomplete and an error is raised.
     """
     import time
 
@@ -60,10 +77,10 @@ def _drain(*running, idle_batches: int = 0, timeout_s: float = 60.0) -> None:
     for q in running:
         if idle_batches:
             start = time.monotonic()
-            while time.monotonic() - start < timeout_s:
-                idle = [p for p in q.recentProgress if p["numInputRows"] == 0]
-                if len(idle) >= idle_batches:
-                    break
+            while sum(p["numInputRows"] == 0 for p in q.recentProgress) < idle_batches:
+                if time.monotonic() - start > timeout_s:
+                    q.stop()
+                    raise TimeoutError(f"no batch applied the timeouts within {timeout_s:g} s")
                 time.sleep(0.5)
         q.stop()
         if q.exception() is not None:
@@ -80,8 +97,8 @@ def _to_files(df: DataFrame, root: str, fmt: str = "parquet", partition_by: str
 
 def newest_revision(df: DataFrame, keys: list[str], order: str = "revision") -> DataFrame:
     """Rows holding the greatest ``order`` value per key; identical replays collapse."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn("_top", F.max(order).over(w)).filter(F.col(order) == F.col("_top")).drop("_top").distinct()
+    newest = df.groupBy(*keys).agg(F.max(order).alias(order))
+    return df.join(newest, [*keys, order], "left_semi").distinct()
 
 
 # ---------------------------------------------------------------- messages
@@ -155,7 +172,9 @@ def _alerts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     schema = stateful.SNAPSHOT_DDL + ", alert string, batch_id bigint"
     try:
         out = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No trigger produced an alert of this kind, so nothing was written.
         out = spark.createDataFrame([], schema)
     final = newest_revision(out.drop("batch_id"), ["station_id"])

@@ -52,17 +52,18 @@ def _event_time(tokens: Column) -> Column:
 
 
 def _reading(token: Column) -> Column:
-    return F.when(token != F.lit("NaN"), token.cast("double"))
+    return F.when(token != F.lit("NaN"), token.try_cast("double"))
 
 
 _INT = r"[+-]?[0-9]+"
 _NUM = r"(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
 # Whole-line checks on the cleaned, right-trimmed line (tokens are separated by
 # single spaces): at least 19 tokens; five integer tokens first; then 14
-# readings. Each is one compiled regular expression inside generated code.
+# readings. Each is one compiled regular expression inside generated code. The end
+# is \z, because $ would also match before a line terminator left in the line.
 ENOUGH_TOKENS = r"^([^ ]* ){%d}" % (TOKENS_PER_REPORT - 1)
 TIME_TOKENS_OK = r"^(%s ){%d}" % (_INT, TIME_TOKENS)
-READINGS_OK = r"^([^ ]* ){%d}(%s ){%d}%s( |$)" % (TIME_TOKENS, _NUM, len(CHANNELS) - 1, _NUM)
+READINGS_OK = r"^([^ ]* ){%d}(%s ){%d}%s( |\z)" %(TIME_TOKENS, _NUM, len(CHANNELS) - 1, _NUM)
 
 
 def _with_parse(lines: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def rejected_feed_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one parse: (observations with line_id, quarantined lines)."""
+    """Observations with their line_id, and the quarantined lines; each parses the lines it reads."""
     return type_observations(lines), rejected_feed_lines(lines)
 
 

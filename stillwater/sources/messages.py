@@ -7,8 +7,10 @@ partition, offset, timestamp``). A payload is a UTF-8 JSON object with
 or the bare token ``NaN``.
 
 Decoding is one ``from_json`` whose fields are typed ``variant``: the parser
-never fails on a field's type, so a corrupt-record column set by the parser
-means the text is not JSON, and each key field's JSON type can be checked.
+never fails on a field's type, and each key field's JSON type can be checked.
+The payload is parsed as the only element of an array. The parser stops after
+the first value of a text, so this is what makes it fail on anything that
+follows the object.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ ARRIVAL_COLUMNS: tuple[str, ...] = ("topic", "partition", "offset", "published_a
 DECODED_COLUMNS: tuple[str, ...] = OBSERVATION_COLUMNS + ARRIVAL_COLUMNS
 
 _PAYLOAD_FIELDS = ("station_id", "event_time", "seq", "line_length", *CHANNELS)
-_PAYLOAD_SCHEMA = ", ".join(f"{f} variant" for f in _PAYLOAD_FIELDS) + ", _corrupt_record string"
+_PAYLOAD_SCHEMA = f"array<struct<{', '.join(f'{f}: variant' for f in _PAYLOAD_FIELDS)}>>"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _ZONED_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
@@ -49,12 +51,13 @@ def _number(v: Column) -> Column:
 
 def _with_payload(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    df = messages.withColumn("_p", F.when(F.is_valid_utf8(text), parsed))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _PAYLOAD_SCHEMA)
+    df = messages.withColumn("_all", F.when(F.is_valid_utf8(text), parsed))
+    df = df.withColumn("_p", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
     p = {f: F.col(f"_p.{f}") for f in _PAYLOAD_FIELDS}
     time_text = F.try_variant_get(p["event_time"], "$", "string")
     event_time = F.when(time_text.rlike(_ZONED_TIME), F.try_to_timestamp(time_text))
-    not_json = F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull()
+    not_json = F.col("_p").isNull()
     missing = _absent(p["station_id"]) | _absent(p["event_time"]) | _absent(p["seq"])
     bad = (
         (_json_type(p["station_id"]) != "STRING")

@@ -137,7 +137,9 @@ def station_expiry(decoded: DataFrame, idle: str = "6 hours", lateness: str = "1
     idle_ms = int(spark_interval_seconds(idle) * 1000)
     func = functools.partial(_expiry, idle_ms=idle_ms)
     ship_package(decoded.sparkSession)
-    watermarked = decoded.withWatermark("event_time", lateness)
+    # A station clock that runs ahead must not move the watermark beyond the time of arrival.
+    timed = decoded.withColumn("seen_at", F.least("event_time", "published_at"))
+    watermarked = timed.withWatermark("seen_at", lateness)
     return watermarked.groupBy("station_id").applyInPandasWithState(
         func, EXPIRY_DDL, stateful.det.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

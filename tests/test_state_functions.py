@@ -77,6 +77,15 @@ def test_reports_older_than_forgotten_history_are_too_late():
     assert list(late["op"]) == ["too_late"]
 
 
+def test_a_retried_send_of_a_forgotten_report_does_not_hide_its_block():
+    state = FakeState()
+    stored = run(stateful.block_updates, state, [(0, 1, ()), (1, 2, ("tide",))])
+    run(stateful.block_updates, state, [(k, k + 1, ()) for k in range(2, 72)])
+    late = run(stateful.block_updates, state, [(1, 2, ("tide",))])
+    assert list(late["op"]) == ["too_late"] and late["revision"][0] < stored["revision"][0]
+    assert run(stateful.block_updates, state, [(5, 900, ())]).empty
+
+
 def test_snapshot_state_never_exceeds_46_reports():
     state = FakeState()
     for start in range(0, 200, 40):
