@@ -1,9 +1,14 @@
-"""Command line: run a named job over a folder of input tables and store its result.
+"""Command line: run a named job over a folder of input tables, or the monitor over live topics.
 
     python -m stillwater list
     python -m stillwater run channel_interrupts /data/tables /data/out/interrupts [--master local[*]]
 
-The result is written as Parquet to the output folder (which must not exist).
+    python -m stillwater monitor /shared/stage/manifest /shared/monitor --brokers host:9092
+    python -m stillwater monitor /shared/stage/manifest /shared/monitor --log /shared/feeder/messages --once
+
+A job's result is written as Parquet to the output folder (which must not exist).
+The monitor subscribes to the feeds of a staged manifest, on a message queue or in
+a stored log, and goes on where it stopped when it is started again.
 On a cluster, submit this module with spark-submit and set spark.checkpoint.dir.
 """
 
@@ -30,6 +35,43 @@ def named_jobs() -> dict:
     return found
 
 
+def _session(master: str | None):
+    from pyspark.sql import SparkSession
+
+    from stillwater.session import apply_settings, build_session
+
+    if master:
+        return build_session(master)
+    spark = SparkSession.builder.getOrCreate()
+    apply_settings(spark)
+    return spark
+
+
+def run_monitor(args: argparse.Namespace) -> int:
+    """Starts the monitor's queries and waits until one fails or, with ``--once``, until all are done."""
+    from stillwater.sources.manifest import read_manifest, route_topics
+    from stillwater.streaming import monitor, queries
+
+    spark = _session(args.master)
+    topics = route_topics(read_manifest(spark, args.manifest))
+    where = {"options": {"kafka.bootstrap.servers": args.brokers}} if args.brokers else {"fmt": "parquet", "path": args.log}
+
+    def messages():
+        return queries.message_stream(spark, topics=topics, **where)
+
+    paths, every = monitor.MonitorPaths(args.out_dir), None if args.once else monitor.ALERT_TRIGGER
+    running = [
+        monitor.start_live_blocks(messages(), args.out_dir, every),
+        monitor.start_alert_query(messages(), paths, every),
+        monitor.start_quarantine_query(messages(), paths, every),
+    ]
+    if not args.once:
+        spark.streams.awaitAnyTermination()
+    for query in running:
+        query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m stillwater", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,7 +81,17 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("out_dir")
     run.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[*]")
+    watch = sub.add_parser("monitor", help="store context blocks and alerts of live topics")
+    watch.add_argument("manifest", help="folder of the staged manifest")
+    watch.add_argument("out_dir", help="folder for blocks, alerts and checkpoints")
+    source = watch.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="message queue to subscribe to")
+    source.add_argument("--log", help="stored message log to follow")
+    watch.add_argument("--once", action="store_true", help="stop after the messages that are there")
+    watch.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "monitor":
+        return run_monitor(args)
 
     available = named_jobs()
     if args.command == "list":
@@ -49,15 +101,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.name not in available:
         parser.error(f"unknown job {args.name!r}; see 'list'")
-    from stillwater.session import apply_settings, build_session
-
-    if args.master:
-        spark = build_session(args.master)
-    else:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.builder.getOrCreate()
-        apply_settings(spark)
+    spark = _session(args.master)
     available[args.name](spark, args.data_dir).write.mode("errorifexists").parquet(args.out_dir)
     return 0
 

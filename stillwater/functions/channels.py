@@ -18,11 +18,3 @@ def channel_names_where(condition: Callable[[str], Column], channels: Sequence[s
     """
     names = sorted(channels)
     return F.array_compact(F.array(*[F.when(condition(c), F.lit(c)) for c in names]))
-
-
-def null_safe_equal_readings(left: str, right: str, channels: Sequence[str] = CHANNELS) -> Column:
-    """All readings equal between two struct columns, NULL equal to NULL."""
-    cond = F.lit(True)
-    for c in channels:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond

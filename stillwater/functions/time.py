@@ -33,3 +33,8 @@ def utc_timestamp_from_text(text: Column, pattern: str) -> Column:
 def iso_utc_micros(ts: Column) -> Column:
     """ISO-8601 UTC text with six fractional digits, e.g. 2026-10-28T13:50:00.000000Z."""
     return F.concat(utc_seconds_text(ts, "T"), F.lit("."), utc_fraction_text(ts), F.lit("Z"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))

@@ -60,7 +60,3 @@ def revised_reports(typed_lines: DataFrame) -> DataFrame:
         F.max("file_modified_at").alias("last_seen"),
     )
     return grouped.filter(F.col("versions") >= 2)
-
-
-def observation_struct() -> F.Column:
-    return F.struct(*OBSERVATION_COLUMNS)

@@ -101,6 +101,11 @@ def interrupt_context_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.interrupt_context_rows(merged_file_reports(spark, data_dir))
 
 
+def readings_before_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether channels drop out or stray from their usual values before they go silent."""
+    return context.readings_before_interrupts(shared_file_reports(spark, data_dir))
+
+
 def channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and readings per station and channel, showing channels that never report."""
     return profile.channel_coverage(merged_file_reports(spark, data_dir))

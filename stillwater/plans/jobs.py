@@ -25,6 +25,7 @@ from stillwater.plans.tables import read_table
 from stillwater.schema import FEED_TYPES, OBSERVATION_COLUMNS
 from stillwater.session import ensure_checkpoint_dir, new_work_dir
 from stillwater.sinks import blocks as block_sink
+from stillwater.sinks import report_store
 from stillwater.sinks.catalog_store import write_catalog, write_manifest
 from stillwater.sinks.message_log import publish_observations as publish
 from stillwater.sources import feed_text, files, manifest, messages
@@ -72,6 +73,13 @@ def text_block_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def materialized_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct file reports stored by UTC day in a fresh store and read back."""
+    root = new_work_dir(spark, "reports")
+    report_store.store_downloads(spark, read_table(spark, data_dir, "feed_lines"), root)
+    return report_store.read_reports(spark, root)
+
+
 # ---------------------------------------------------------------- topics
 
 

@@ -10,15 +10,18 @@ nor a restart change them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stillwater.functions.frames import read_or_empty
 from stillwater.plans.tables import read_table
 from stillwater.schema import FEED_LINE_SCHEMA, MESSAGE_SCHEMA
+from stillwater.operators.catalog import catalog_from_fields
 from stillwater.session import new_work_dir
+from stillwater.sinks.catalog_store import write_catalog
 from stillwater.sources import manifest
-from stillwater.streaming import ingest, monitor, queries, stateful
+from stillwater.sources.messages import decode_messages
+from stillwater.streaming import feeder, ingest, monitor, queries, stateful
 
 
 def _stream_path(data_dir: str, table: str) -> str:
@@ -170,13 +173,7 @@ def _alerts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     _drain(monitor.start_alert_query(message_source(spark, data_dir), paths))
     path = paths.interrupt_alerts if kind == "interrupted" else paths.recovery_alerts
     schema = stateful.SNAPSHOT_DDL + ", alert string, batch_id bigint"
-    try:
-        out = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No trigger produced an alert of this kind, so nothing was written.
-        out = spark.createDataFrame([], schema)
+    out = read_or_empty(spark, path, schema)
     final = newest_revision(out.drop("batch_id"), ["station_id"])
     return final.drop("revision")
 
@@ -228,3 +225,35 @@ def stream_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ).start(f"{root}/rejected")
     _await(q1, q2)
     return spark.read.schema(stateful.OBSERVATION_DDL).parquet(f"{root}/out")
+
+
+def live_topic_feeder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of the downloads that the message log lacks, as the live feeder appends them to the topics."""
+    root = new_work_dir(spark, "feeder")
+    _await(*feeder.start_feeder(lambda: feed_line_source(spark, data_dir), read_table(spark, data_dir, "messages"), root))
+    fed = feeder.fed_messages(spark, root)
+    catalog = catalog_from_fields(read_table(spark, data_dir, "station_fields"))
+    write_catalog(feeder.fed_catalog(catalog, fed), f"{root}/catalog")
+    return decode_messages(fed)
+
+
+def fed_topic_source(spark: SparkSession, root: str, topics: DataFrame) -> DataFrame:
+    """The messages of a feeder as a stream, limited to ``topics``."""
+    log = spark.readStream.schema(feeder.TRIGGER_SCHEMA).parquet(feeder.messages_path(root)).drop("trigger")
+    return log.join(topics.select("topic").distinct(), "topic", "left_semi")
+
+
+def live_interrupt_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New downloads through the station topics to the monitor; the context blocks it ends up with."""
+    root = new_work_dir(spark, "live-monitor")
+    nothing_sent = spark.createDataFrame([], MESSAGE_SCHEMA)
+    _await(*feeder.start_feeder(lambda: feed_line_source(spark, data_dir), nothing_sent, root))
+    _await(monitor.start_live_blocks(fed_topic_source(spark, root, staged_topics(spark, data_dir)), root))
+    return final_live_blocks(spark, root)
+
+
+def final_live_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """The last state of every block that was stored and not taken back."""
+    stored = monitor.read_live_blocks(spark, root).where("kind = 'block'")
+    final = newest_revision(stored, ["station_id", "event_time", "seq"]).where("op = 'upsert'")
+    return final.select("station_id", "event_time", "seq", "interrupted", "context_time", "context_seq")

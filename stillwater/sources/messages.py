@@ -130,11 +130,6 @@ def encode_messages(observations: DataFrame, keep: tuple[str, ...] = ()) -> Data
     )
 
 
-def read_message_log(spark: SparkSession, path: str) -> DataFrame:
-    """A message log stored as Parquet with the message-queue columns."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-
-
 def read_topics(spark: SparkSession, topics: list[str] | None = None, *, fmt: str = "kafka",
                 options: dict[str, str] | None = None, path: str | None = None) -> DataFrame:
     """Bounded read of topics from the earliest to the latest retained offset.

@@ -21,6 +21,7 @@ stream tests compare both.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -144,6 +145,21 @@ def admit(st: StationState, incoming: Reports) -> tuple[Reports, Reports]:
     return combine(st.reports, select(incoming, ~late)), select(incoming, late)
 
 
+def late_on_arrival(retained: Reports, incoming: Reports, depth: int) -> np.ndarray:
+    """Which reports, taken in order, come after ``depth`` or more newer ones."""
+    newest = [retained.key(i) for i in range(max(0, len(retained) - depth), len(retained))]
+    late = np.zeros(len(incoming), bool)
+    for i in range(len(incoming)):
+        key = incoming.key(i)
+        if len(newest) < depth:
+            heapq.heappush(newest, key)
+        elif key < newest[0]:
+            late[i] = True
+        else:
+            heapq.heapreplace(newest, key)
+    return late
+
+
 def channel_list(mask_row: np.ndarray) -> list[str]:
     return [CHANNELS[i] for i in SORTED_CHANNEL_INDEX if mask_row[i]]
 
@@ -171,7 +187,9 @@ def blocks(r: Reports, evicted: bool, block_size: int = BLOCK_SIZE) -> dict[tupl
     """
     inter, _ = transition_masks(r)
     out: dict[tuple[int, int], tuple] = {}
-    for k in range(len(r)):
+    asked = inter.any(axis=1)
+    asked[:1] |= evicted
+    for k in np.flatnonzero(asked).tolist():
         names = channel_list(inter[k])
         if evicted and k < block_size - 1:
             if k == 0 or names:
@@ -185,10 +203,12 @@ def blocks(r: Reports, evicted: bool, block_size: int = BLOCK_SIZE) -> dict[tupl
 
 
 def transitions_by_report(r: Reports, evicted: bool) -> dict[tuple[int, int], set | None]:
-    """{report: {(channel, kind)}}; None when the predecessor was forgotten."""
+    """{report: {(channel, kind)}} of reports with transitions; None when the predecessor was forgotten."""
     inter, rec = transition_masks(r)
     out: dict[tuple[int, int], set | None] = {}
-    for k in range(len(r)):
+    asked = (inter | rec).any(axis=1)
+    asked[:1] |= evicted
+    for k in np.flatnonzero(asked).tolist():
         if k == 0 and evicted:
             out[r.key(k)] = None
             continue

@@ -76,6 +76,12 @@ def interrupt_block_changes(decoded: DataFrame, block_size: int = BLOCK_SIZE) ->
     return _keyed(decoded, func, stateful.BLOCK_DDL, stateful.det.STATE_SCHEMA)
 
 
+def live_blocks(decoded: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Context block changes of topics followed in offset order, and late reports, told apart by ``kind``."""
+    func = functools.partial(stateful.live_block_updates, block_size=block_size)
+    return _keyed(decoded, func, stateful.LIVE_DDL, stateful.det.STATE_SCHEMA)
+
+
 def transition_changes(decoded: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Interrupt and recovery rows as upserts, and retractions when a late report cancels one."""
     func = functools.partial(stateful.transition_updates, block_size=block_size)
@@ -123,7 +129,6 @@ def _expiry(key, frames, state, idle_ms: int, block_size: int = BLOCK_SIZE):
     evicted = st.evicted if dropped is None or (st.evicted is not None and st.evicted >= dropped) else dropped
     state.update(det.to_state(det.StationState(kept, st.revision + 1, evicted)))
     state.setTimeoutTimestamp(int(kept.times[-1]) // 1000 + idle_ms)
-    yield pd.DataFrame(columns=["station_id", "last_event_time", "reports", "op", "expired_at"])
 
 
 def station_expiry(decoded: DataFrame, idle: str = "6 hours", lateness: str = "1 hour") -> DataFrame:

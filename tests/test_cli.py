@@ -18,3 +18,18 @@ def test_run_writes_the_result(spark, small_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-", dir="/tmp"), "census")
     assert main(["run", "feed_format_census", small_dir, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_monitor_follows_a_stored_log(spark, small_dir):
+    from stillwater.plans import streams
+    from stillwater.sinks.catalog_store import write_manifest
+    from stillwater.plans.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="cli-monitor-")
+    write_manifest(read_table(spark, small_dir, "manifest"), f"{folder}/manifest")
+    log = f"{folder}/log"
+    read_table(spark, small_dir, "messages").write.parquet(log)
+    for _ in range(2):
+        assert main(["monitor", f"{folder}/manifest", f"{folder}/out", "--log", log, "--once"]) == 0
+    blocks = streams.final_live_blocks(spark, f"{folder}/out")
+    assert blocks.count() == blocks.distinct().count() > 0
