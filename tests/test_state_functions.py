@@ -49,7 +49,9 @@ def frame(reports):
 
 
 def run(fn, state, reports):
-    return pd.concat(list(fn(("ABCD1",), iter(frame(reports)), state)), ignore_index=True)
+    """What a trigger emits; an empty frame where it emits nothing."""
+    frames = list(fn(("ABCD1",), iter(frame(reports)), state))
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
 def test_late_report_moves_the_interrupt_and_retracts_the_old_block():
@@ -106,8 +108,8 @@ def test_idle_station_state_is_evicted_with_one_expired_row():
     from stillwater.streaming import queries
 
     state = FakeState()
-    out = pd.concat(list(queries._expiry(("ABCD1",), iter(frame([(0, 1, ()), (10, 2, ())])), state, idle_ms=3_600_000)))
-    assert out.empty and state.exists and len(state.value[0]) == 2
+    out = list(queries._expiry(("ABCD1",), iter(frame([(0, 1, ()), (10, 2, ())])), state, idle_ms=3_600_000))
+    assert not out and state.exists and len(state.value[0]) == 2
     assert state.timeout == int(pd.Timestamp(T0 + timedelta(minutes=10)).value // 1_000_000) + 3_600_000
     state.hasTimedOut = True
     state.getCurrentWatermarkMs = lambda: 10**12
