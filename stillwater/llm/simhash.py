@@ -98,11 +98,14 @@ def group_near_duplicates(
     doc_id: str = "doc_id",
     fingerprint: str = "fingerprint",
     radius: int = 2,
+    group: str | None = None,
 ) -> DataFrame:
     """``docs`` with the smallest id that links lead to from each document, itself included.
 
     Documents with equal fingerprints are linked. A document without id gets the
-    id of its group, null if none there has one.
+    id of its group, null if none there has one. Groups may share such an id when
+    ids are missing or repeated; ``group`` names a column for a fingerprint of the
+    group, which no other group has.
     """
     groups = docs.groupBy(F.col(fingerprint).alias("f")).agg(F.min(doc_id).alias("first_id"))
     groups = groups.checkpoint()
@@ -113,5 +116,5 @@ def group_near_duplicates(
     )
     least = named.groupBy("component").agg(F.min("first_id").alias(into))
     key = unused_column(docs, "f")
-    ids = named.join(least, "component").select(F.col("f").alias(key), into)
+    ids = named.join(least, "component").select(F.col("f").alias(key), into, *([F.col("component").alias(group)] if group else []))
     return docs.join(ids, docs[fingerprint].eqNullSafe(ids[key]), "left").drop(key)

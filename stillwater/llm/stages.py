@@ -22,15 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group stays: the one with the smallest id.
 
-    Of rows that share this id, one stays. Documents without words have no
-    content to compare and are kept as one group, like any other.
+    Of rows that share this id, one stays; one without id stays only if none of its
+    group has an id. Documents without words have no content to compare and are
+    kept as one group, like any other.
     """
     ensure_checkpoint_dir(spark)
     row = unused_column(docs, "row_key")
     keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
     prints = simhash.add_fingerprints(keyed.select("doc_id", F.col(row).alias("row"), "text")).drop("text").checkpoint()
-    groups = simhash.group_near_duplicates(prints)
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    groups = simhash.group_near_duplicates(prints, group="group")
+    kept = groups.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
     stay = kept.select(F.col("first.row").alias(row))
     return keyed.join(stay, row, "left_semi").dropDuplicates([row]).drop(row)
 
