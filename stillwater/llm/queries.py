@@ -64,14 +64,19 @@ def _ranks(tokenizer_dir: str | None) -> dict[bytes, int]:
     return bpe.read_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its byte-level BPE ids, their number and the bytes they decode to."""
     ranks = _ranks(tokenizer_dir)
     ids = bpe.add_token_ids(docs.select("doc_id", "text"), ranks).drop("text")
-    return ids.select(
+    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", bpe.decoded(F.col("ids"), ranks).alias("decoded"))
+
+
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    return tokenized(docs, tokenizer_dir).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
+        "n_tokens",
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(bpe.decoded(F.col("ids"), ranks)).alias("decoded_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
     )
 
 

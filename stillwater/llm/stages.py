@@ -57,5 +57,5 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Per document: its number of byte-level BPE ids and digests of the ids and of the decoded bytes."""
-    return queries.token_digests(docs)
+    """Per document: its byte-level BPE ids, their number and the bytes they decode to."""
+    return queries.tokenized(docs)
