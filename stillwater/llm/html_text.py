@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,15 @@ _NAMED_AROUND = re.compile(
     r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b",
     re.IGNORECASE,
 )
+# Names that say what stands beside or within an element, such as has-sidebar or menu-open.
+_LAYOUT_STATE = re.compile(
+    r"\b(?:has|no|with|without|show|hide)-[\w-]+|\b(?:sidebar|menu|nav)-(?:open|closed|visible|hidden|collapsed|expanded|enabled|disabled)\b", re.IGNORECASE
+)
+# Names of elements that hold the main text; layout words beside them describe the page around it.
+_NAMED_MAIN = re.compile(
+    r"(?<!\S)(?:(?:main|site|page|entry|post|article|story)-)?(?:content|main|article)(?:-(?:area|wrapper|wrap|container|body))?(?!\S)", re.IGNORECASE
+)
+_LAYOUT = re.compile(r"(?<!\S)(?:(?:left|right)-)?(?:sidebar|header|footer|menu|nav)(?:-(?:left|right|top|fixed))?(?!\S)", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 FEATURES = "words link_density words_before links_before words_after links_after in_article in_boilerplate".split()
@@ -78,6 +88,17 @@ LABELLED_BLOCKS = """
  4 0.0  0 0.0  3 1.0 0 0 0
 12 0.8 60 0.0  9 0.9 0 0 0
 """
+# Words and link density of further blocks outside articles, and of what may stand on either side of them.
+PLAIN_BLOCKS = [(1, 0.0), (4, 0.0), (9, 0.0), (10, 0.0), (14, 0.0), (25, 0.1), (30, 0.4), (45, 0.0)]
+NEIGHBOURS = [(0, 0.0), (1, 1.0), (3, 1.0), (9, 0.9), (2, 0.0), (6, 0.0), (28, 0.0), (60, 0.0)]
+
+
+def _names_boilerplate(element: str, attributes: str) -> bool:
+    """Whether class, id or role of an element say that it holds no main text."""
+    names = _LAYOUT_STATE.sub(" ", " ".join("".join(x) for x in _NAMES.findall(attributes)).replace("_", "-"))
+    if element in _ARTICLE or _NAMED_MAIN.search(names):
+        names = _LAYOUT.sub(" ", names)
+    return bool(_NAMED_AROUND.search(names))
 
 
 @dataclass
@@ -125,8 +146,7 @@ def blocks(page: str) -> list[Block]:
         if name in _VOID or name in _LOOSE:
             continue
         if not token[2]:
-            names = " ".join("".join(x) for x in _NAMES.findall(token[4]))
-            boilerplate = name in _AROUND or name not in ("body", "html") and bool(_NAMED_AROUND.search(names.replace("_", "-")))
+            boilerplate = name in _AROUND or name not in ("body", "html") and _names_boilerplate(name, token[4])
             around.append((name, name in _ARTICLE, boilerplate))
         elif any(x[0] == name for x in around):
             while around.pop()[0] != name:
@@ -179,10 +199,20 @@ class Tree:
         return np.where(low, self.low.predict(rows), self.high.predict(rows))
 
 
+def _plain_blocks() -> list[tuple[float, ...]]:
+    """PLAIN_BLOCKS between all NEIGHBOURS, labelled: paragraphs are main text, and so are headings
+    and list items, which are short, unless links are all that stands beside them."""
+    rows = []
+    for (words, links), before, after in product(PLAIN_BLOCKS, NEIGHBOURS, NEIGHBOURS):
+        beside = [density > 0.5 for size, density in (before, after) if size]
+        rows.append((words, links, *before, *after, 0, 0, words >= 10 or not beside or not all(beside)))
+    return rows
+
+
 def trained_tree() -> Tree:
-    """The tree of LABELLED_BLOCKS."""
-    table = np.array([line.split() for line in LABELLED_BLOCKS.strip().splitlines()], float)
-    return Tree.grown(table[:, :-1], table[:, -1])
+    """The tree of LABELLED_BLOCKS and PLAIN_BLOCKS."""
+    table = np.array([*(line.split() for line in LABELLED_BLOCKS.strip().splitlines()), *_plain_blocks()], float)
+    return Tree.grown(table[:, :-1], table[:, -1], depth=9)
 
 
 def add_main_text(pages: DataFrame, into: str = "main_text", page: str = "html") -> DataFrame:
