@@ -19,7 +19,7 @@ from stillwater.llm import (
     toxicity,
     training_order,
 )
-from stillwater.session import ensure_checkpoint_dir
+from stillwater.session import ensure_checkpoint_dir, new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -125,16 +125,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
-    """Per document: its shard and slot after the documents, dealt by a hash of their id, are evened out."""
+    """Per document: its shard and slot after the documents, dealt by a hash of their id, are evened out.
+
+    The shards are written to the work folder; size and checksum are those of the texts in their files.
+    """
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    size, checksum = (F.octet_length(body) + 8).cast("bigint"), F.crc32(body)
     docs = _table(spark, data_dir, "documents", "doc_id", "text").select(
         "doc_id",
-        (F.octet_length(body) + 8).cast("bigint").alias("size"),
-        F.crc32(body).alias("text_crc32"),
+        "text",
+        size.alias("size"),
+        checksum.alias("text_crc32"),
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("old_shard"),
     )
-    dealt = sharding.reshard(docs, shards, "old_shard", "size", ["doc_id", "text_crc32"])
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    dealt = sharding.reshard_files(docs, shards, "old_shard", "size", ["doc_id", "text_crc32"], new_work_dir(spark, "shards"))
+    return dealt.select(
+        "doc_id", size.alias("size"), checksum.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+    )
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,15 +113,18 @@ def reshard(rows: DataFrame, shards: int, old_shard: str, size: str, order: list
     The row counts of shards and the transfers, not more than the square of their
     number, are all that the driver sees.
     """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(rows.sparkSession)
     old_slot = unused_column(rows, "old_slot")
-    lying = number_rows(rows, old_shard, size, old_slot, order).checkpoint()
+    return placed(number_rows(rows, old_shard, size, old_slot, order).checkpoint(), shards, old_shard, old_slot, size)
+
+
+def placed(lying: DataFrame, shards: int, old_shard: str, old_slot: str, size: str) -> DataFrame:
+    """The same for stored rows that :func:`number_rows` has numbered; ``old_slot`` goes."""
     found = {r[0]: r for r in lying.groupBy(old_shard).agg(F.count("*"), F.avg(size)).collect()}
     sizes = [found[i][1] if i in found else 0 for i in range(shards)]
     moves = cheapest_transfers(sizes, equal_capacities(sum(sizes), shards), [found[i][2] if i in found else 0 for i in range(shards)])
-    return lying.join(F.broadcast(_slot_ranges(spark, moves)), _in_range(lying, old_shard, old_slot)).select(
-        *rows.columns, "shard", (F.col(old_slot) - F.col("first") + F.col("becomes")).cast("bigint").alias("slot")
+    return lying.join(F.broadcast(_slot_ranges(lying.sparkSession, moves)), _in_range(lying, old_shard, old_slot)).select(
+        *[c for c in lying.columns if c != old_slot], "shard", (F.col(old_slot) - F.col("first") + F.col("becomes")).cast("bigint").alias("slot")
     )
 
 
@@ -142,13 +145,32 @@ def _slot_ranges(spark: SparkSession, moves: list[Transfer]) -> DataFrame:
     return spark.createDataFrame(ranges, "source int, first bigint, end bigint, shard int, becomes bigint")
 
 
+def _affected(rows: DataFrame, old_shard: str) -> DataFrame:
+    """The shards that gain or lose rows."""
+    moved = rows.where(F.col(old_shard) != F.col("shard"))
+    return moved.select(F.explode(F.array(old_shard, "shard")).alias("shard")).distinct()
+
+
 def rewrite_affected(rows: DataFrame, old_shard: str, path: str) -> DataFrame:
     """Writes, below ``path``, a folder for each shard that gains or loses rows; returns what was written.
 
     ``rows`` comes from :func:`reshard`. Shards whose rows all stay keep their files.
     """
-    moved = rows.where(F.col(old_shard) != F.col("shard"))
-    affected = moved.select(F.explode(F.array(old_shard, "shard")).alias("shard")).distinct()
-    written = rows.join(F.broadcast(affected), "shard", "left_semi").repartition("shard", F.floor(F.col("slot") / BLOCK_ROWS))
+    written = rows.join(F.broadcast(_affected(rows, old_shard)), "shard", "left_semi").repartition("shard", F.floor(F.col("slot") / BLOCK_ROWS))
     written.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reshard_files(rows: DataFrame, shards: int, old_shard: str, size: str, order: list[str], path: str) -> DataFrame:
+    """Stores ``rows`` below ``path`` by their old shards, evens these out and writes the affected ones again.
+
+    Returns the rows of all shards as their files hold them, with ``shard`` and ``slot``.
+    """
+    spark = rows.sparkSession
+    lying = number_rows(rows, old_shard, size, "slot", order).withColumn("slot", F.col("slot").cast("bigint"))
+    lying.write.partitionBy(old_shard).parquet(f"{path}/old")
+    lying = spark.read.schema(lying.schema).parquet(f"{path}/old")
+    dealt = placed(lying, shards, old_shard, "slot", size)
+    written = rewrite_affected(dealt, old_shard, f"{path}/new")
+    kept = lying.withColumn("shard", F.col(old_shard)).join(F.broadcast(_affected(dealt, old_shard)), "shard", "left_anti")
+    return written.unionByName(kept.select(*written.columns))
