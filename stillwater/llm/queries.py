@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from stillwater.llm import (
     bpe,
     decontamination,
+    filter_audit,
     html_text,
     lm_scoring,
     quality_rules,
     sharding,
     simhash,
     substring_dedup,
+    suffix_dedup,
     toxicity,
     training_order,
 )
@@ -159,3 +161,19 @@ def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """The documents' token ids as sequences of 1,024 in the training order of ``key``, with shard and place."""
     docs = _table(spark, data_dir, "documents", "doc_id", "text")
     return training_order.in_training_order(training_order.token_sequences(docs, _ranks(tokenizer_dir)), key)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left once all strings of 200 bytes that start elsewhere too are removed."""
+    found = suffix_dedup.find_repeated_strings(_table(spark, data_dir, "documents", "doc_id", "text"), keep_first=False)
+    kept = suffix_dedup.add_kept_bytes(found)
+    return kept.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", _sha256("kept.body").alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, order of five text filters and step: what the filter there removes, alone and after the others."""
+    docs, labels = _table(spark, data_dir, "documents", "doc_id", "text", "lang"), _table(spark, data_dir, "labels", "doc_id", "quality", "toxic")
+    marks = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    failures = filter_audit.text_failures(F.coalesce("text", F.lit("")))
+    counts = filter_audit.failure_counts(docs, failures, F.coalesce("lang", F.lit("")), marks)
+    return filter_audit.audit_orders(counts, "ABCDE", list(marks))
