@@ -141,7 +141,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("old_shard"),
     )
     dealt = sharding.reshard_files(docs, shards, "old_shard", "size", ["doc_id", "text_crc32"], new_work_dir(spark, "shards"))
-    return dealt.select(
+    return dealt.select("row.doc_id", "row.text", "old_shard", "shard", "slot").select(
         "doc_id", size.alias("size"), checksum.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
     )
 

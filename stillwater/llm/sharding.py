@@ -1,8 +1,9 @@
 """Resharding by minimum-cost flow: new shard capacities are met by moving the fewest bytes.
 
-Rows lie in slots of their old shards, large rows first. A flow from old shards to
-new ones says how many rows go where; those that leave a shard are taken from its
-end, as whole ranges of slots, so that only affected files are written again.
+Rows lie in slots of their old shards, large rows first, and each file of a shard
+holds a range of slots. A flow from old shards to new ones says how many rows go
+where; those that leave a shard are taken from its end. So only the last files of
+a shard are written again, and all others stay as they are.
 """
 
 from __future__ import annotations
@@ -10,15 +11,14 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stillwater.llm.batches import unused_column
 from stillwater.session import ensure_checkpoint_dir
 
-# Rows numbered together in one task, on average.
-BLOCK_ROWS = 50_000
+# Bytes of rows in a file, on average; also what one task numbers and writes at once.
+FILE_BYTES = 64_000_000
 
 
 @dataclass(frozen=True)
@@ -86,51 +86,37 @@ def cheapest_transfers(sizes: list[int], capacities: list[int], row_bytes: list[
     return [Transfer(i, j, int(rows)) for i, j, rows in flow if rows]
 
 
-def number_rows(rows: DataFrame, shard: str, size: str, into: str, order: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``rows`` with gapless slots from 0 in each shard, larger rows first.
+def store_shards(rows: DataFrame, shard: str, size: str, order: list[str], path: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Writes ``rows`` below ``path`` with gapless slots from 0 in each shard, larger rows first.
 
-    A shard is cut into blocks by size class and then by hash. Rows are numbered
-    inside their block, after the rows of all earlier blocks, so that no task gets
-    a whole shard. ``order`` settles ties and should tell rows apart.
+    A shard is cut into chunks by size class and then by hash, so that no chunk
+    outgrows ``file_bytes`` by much; each has a folder of its own and a range of
+    slots. ``order`` settles ties and should tell rows apart. Returns the stored
+    rows: the given columns in the struct ``row``, and shard, chunk, slot and size.
     """
-    block, place = unused_column(rows, "block"), unused_column(rows, "place")
-    parts = max(1, rows.count() // block_rows)
-    kind = F.ceil(F.log2(F.col(size).cast("double") + 1))
-    blocked = rows.withColumn(block, -kind * parts + F.pmod(F.xxhash64(*order), F.lit(parts)))
-    within = Window.partitionBy(shard, block).orderBy(F.desc(size), *order)
-    counts = blocked.groupBy(shard, block).agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy(shard).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(shard, block, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(place))
-    numbered = blocked.withColumn(into, F.row_number().over(within) - 1)
-    return numbered.join(offsets, [shard, block]).withColumn(into, F.col(into) + F.col(place)).drop(block, place)
-
-
-def reshard(rows: DataFrame, shards: int, old_shard: str, size: str, order: list[str]) -> DataFrame:
-    """``rows`` with ``shard`` and ``slot`` for ``shards`` shards whose row counts differ by one at most.
-
-    ``old_shard`` says where a row lies now (0 to ``shards`` - 1, fewer or none
-    used so far). Rows that stay keep their slots; rows that come in follow them.
-    The row counts of shards and the transfers, not more than the square of their
-    number, are all that the driver sees.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    old_slot = unused_column(rows, "old_slot")
-    return placed(number_rows(rows, old_shard, size, old_slot, order).checkpoint(), shards, old_shard, old_slot, size)
-
-
-def placed(lying: DataFrame, shards: int, old_shard: str, old_slot: str, size: str) -> DataFrame:
-    """The same for stored rows that :func:`number_rows` has numbered; ``old_slot`` goes."""
-    found = {r[0]: r for r in lying.groupBy(old_shard).agg(F.count("*"), F.avg(size)).collect()}
-    sizes = [found[i][1] if i in found else 0 for i in range(shards)]
-    moves = cheapest_transfers(sizes, equal_capacities(sum(sizes), shards), [found[i][2] if i in found else 0 for i in range(shards)])
-    return lying.join(F.broadcast(_slot_ranges(lying.sparkSession, moves)), _in_range(lying, old_shard, old_slot)).select(
-        *[c for c in lying.columns if c != old_slot], "shard", (F.col(old_slot) - F.col("first") + F.col("becomes")).cast("bigint").alias("slot")
-    )
-
-
-def _in_range(lying: DataFrame, old_shard: str, old_slot: str):
-    slot = F.col(old_slot)
-    return (lying[old_shard] == F.col("source")) & (slot >= F.col("first")) & (slot < F.col("end"))
+    spark = rows.sparkSession
+    packed = rows.select(F.struct("*").alias("row"), F.col(shard).cast("int").alias("shard"), F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("size"))
+    packed = packed.withColumn("kind", F.ceil(F.log2(F.col("size").cast("double") + 1)).cast("int"))
+    largest = packed.groupBy("shard", "kind").agg(F.sum("size").alias("bytes")).groupBy("kind").agg(F.max("bytes")).collect()
+    parts, first, used = {}, {}, 0
+    for kind, most in sorted(largest, reverse=True):
+        parts[kind], first[kind] = int(most // file_bytes) + 1, used
+        used += parts[kind]
+
+    def of_kind(values: dict[int, int]) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for item in (values or {0: 1}).items() for x in item]), F.col("kind"))
+
+    ties = [F.col("row")[c] for c in order]
+    packed = packed.withColumn("chunk", (of_kind(first) + F.pmod(F.xxhash64(*ties), of_kind(parts))).cast("int")).drop("kind")
+    earlier = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = packed.groupBy("shard", "chunk").agg(F.count("*").alias("n"))
+    starts = counts.select("shard", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    # The texts are shuffled once, to be numbered; they are written where that puts them.
+    place = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy(F.desc("size"), *ties)) - 1
+    numbered = packed.withColumn("place", place).join(starts, ["shard", "chunk"])
+    stored = numbered.select("row", "size", (F.col("start") + F.col("place")).cast("bigint").alias("slot"), "shard", "chunk")
+    stored.write.partitionBy("shard", "chunk").parquet(path)
+    return spark.read.schema(stored.schema).parquet(path)
 
 
 def _slot_ranges(spark: SparkSession, moves: list[Transfer]) -> DataFrame:
@@ -142,35 +128,33 @@ def _slot_ranges(spark: SparkSession, moves: list[Transfer]) -> DataFrame:
         first, becomes = taken.get(move.source, 0), filled.get(move.target, 0)
         ranges.append((move.source, first, first + move.rows, move.target, becomes))
         taken[move.source], filled[move.target] = first + move.rows, becomes + move.rows
-    return spark.createDataFrame(ranges, "source int, first bigint, end bigint, shard int, becomes bigint")
-
-
-def _affected(rows: DataFrame, old_shard: str) -> DataFrame:
-    """The shards that gain or lose rows."""
-    moved = rows.where(F.col(old_shard) != F.col("shard"))
-    return moved.select(F.explode(F.array(old_shard, "shard")).alias("shard")).distinct()
-
-
-def rewrite_affected(rows: DataFrame, old_shard: str, path: str) -> DataFrame:
-    """Writes, below ``path``, a folder for each shard that gains or loses rows; returns what was written.
-
-    ``rows`` comes from :func:`reshard`. Shards whose rows all stay keep their files.
-    """
-    written = rows.join(F.broadcast(_affected(rows, old_shard)), "shard", "left_semi").repartition("shard", F.floor(F.col("slot") / BLOCK_ROWS))
-    written.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.createDataFrame(ranges, "source int, first bigint, end bigint, target int, becomes bigint")
 
 
-def reshard_files(rows: DataFrame, shards: int, old_shard: str, size: str, order: list[str], path: str) -> DataFrame:
-    """Stores ``rows`` below ``path`` by their old shards, evens these out and writes the affected ones again.
+def reshard_files(rows: DataFrame, shards: int, old_shard: str, size: str, order: list[str], path: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Stores ``rows`` by their old shards and evens these out to row counts that differ by one at most.
 
-    Returns the rows of all shards as their files hold them, with ``shard`` and ``slot``.
+    ``old_shard`` says where a row lies now (0 to ``shards`` - 1, fewer or none
+    used so far). ``path``/old holds the shards as they were. Only files with rows
+    that leave are written again, to ``path``/new, where the rows that stay keep
+    their slots and those that come in follow the ones already there. Returns all
+    rows as the files hold them: the given columns in the struct ``row``, and
+    old_shard, shard and slot. The driver sees the row counts of the shards and
+    the transfers, not more than the square of their number.
     """
     spark = rows.sparkSession
-    lying = number_rows(rows, old_shard, size, "slot", order).withColumn("slot", F.col("slot").cast("bigint"))
-    lying.write.partitionBy(old_shard).parquet(f"{path}/old")
-    lying = spark.read.schema(lying.schema).parquet(f"{path}/old")
-    dealt = placed(lying, shards, old_shard, "slot", size)
-    written = rewrite_affected(dealt, old_shard, f"{path}/new")
-    kept = lying.withColumn("shard", F.col(old_shard)).join(F.broadcast(_affected(dealt, old_shard)), "shard", "left_anti")
-    return written.unionByName(kept.select(*written.columns))
+    ensure_checkpoint_dir(spark)
+    lying = store_shards(rows, old_shard, size, order, f"{path}/old", file_bytes)
+    found = {r[0]: r for r in lying.groupBy("shard").agg(F.count("*"), F.avg("size")).collect()}
+    sizes = [found[i][1] if i in found else 0 for i in range(shards)]
+    moves = cheapest_transfers(sizes, equal_capacities(sum(sizes), shards), [found[i][2] if i in found else 0 for i in range(shards)])
+    ranges = F.broadcast(_slot_ranges(spark, moves))
+    taken = (F.col("shard") == F.col("source")) & (F.col("slot") >= F.col("first")) & (F.col("slot") < F.col("end"))
+    # One row for each file at most, which is few against the bytes in it.
+    losing = F.broadcast(lying.select("shard", "chunk", "slot").join(ranges.where("source <> target"), taken, "left_semi").select("shard", "chunk").distinct().checkpoint())
+    dealt = lying.join(losing, ["shard", "chunk"], "left_semi").join(ranges, taken)
+    moved = dealt.select("row", (F.col("slot") - F.col("first") + F.col("becomes")).alias("slot"), "target", F.col("shard").alias("old_shard"), "chunk")
+    moved.write.partitionBy("target", "old_shard", "chunk").parquet(f"{path}/new")
+    moved = spark.read.schema(moved.schema).parquet(f"{path}/new")
+    kept = lying.join(losing, ["shard", "chunk"], "left_anti")
+    return kept.select("row", F.col("shard").alias("old_shard"), "shard", "slot").union(moved.select("row", "old_shard", "target", "slot"))
