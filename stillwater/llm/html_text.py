@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -18,11 +20,13 @@ from pyspark.sql import DataFrame
 
 from stillwater.llm.batches import add_from_text
 
-_TOKENS = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|head)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
-    re.DOTALL | re.IGNORECASE,
-)
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
+_TAG_STOP = re.compile(r"[>\"']")
+# Elements whose content is no text of the page, markup in it included.
+_OPAQUE = {
+    name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
+    for name in ("script", "style", "noscript", "template", "textarea", "select", "svg", "head")
+}
 # Elements that stand within a line; all others end a block.
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -32,20 +36,20 @@ _AROUND = frozenset("nav header footer aside form menu dialog button".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be missing; they do not enclose other blocks here.
 _LOOSE = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
-_NAMED_AROUND = re.compile(
-    r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b",
-    re.IGNORECASE,
-)
-# Names that say what stands beside or within an element, such as has-sidebar or menu-open.
-_LAYOUT_STATE = re.compile(
-    r"\b(?:has|no|with|without|show|hide)-[\w-]+|\b(?:sidebar|menu|nav)-(?:open|closed|visible|hidden|collapsed|expanded|enabled|disabled)\b", re.IGNORECASE
+# Class names, ids and roles of elements beside the main text, alone or joined by hyphens to each other or to NAME_PARTS.
+BOILERPLATE_NAMES = frozenset(
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie
+    cookies disclaimer footer header menu nav navbar navigation newsletter notice popup promo promos promotion related replies reply share
+    sharing sidebar social sponsor sponsored sponsors subscribe widget widgets""".split()
 )
-# Names of elements that hold the main text; layout words beside them describe the page around it.
-_NAMED_MAIN = re.compile(
-    r"(?<!\S)(?:(?:main|site|page|entry|post|article|story)-)?(?:content|main|article)(?:-(?:area|wrapper|wrap|container|body))?(?!\S)", re.IGNORECASE
+NAME_PARTS = frozenset(
+    """area article articles bar bottom box btn button buttons consent container content form global icons inner item items left link links list
+    main message page post posts primary reader right secondary section signup site slot sticky text top unit user wrap wrapper""".split()
 )
-_LAYOUT = re.compile(r"(?<!\S)(?:(?:left|right)-)?(?:sidebar|header|footer|menu|nav)(?:-(?:left|right|top|fixed))?(?!\S)", re.IGNORECASE)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+# Names of elements that hold the main text; layout names beside them describe the page around it.
+_NAMED_MAIN = re.compile(r"(?:(?:main|site|page|entry|post|article|story)-)?(?:content|main|article)(?:-(?:area|wrapper|wrap|container|body))?")
+_LAYOUT = re.compile(r"(?:(?:left|right)-)?(?:sidebar|header|footer|menu|nav)(?:-(?:left|right|top|fixed))?")
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 FEATURES = "words link_density words_before links_before words_after links_after in_article in_boilerplate".split()
 # Labelled blocks of typical pages: the features above, then 1 for main text.
@@ -95,10 +99,10 @@ NEIGHBOURS = [(0, 0.0), (1, 1.0), (3, 1.0), (9, 0.9), (2, 0.0), (6, 0.0), (28, 0
 
 def _names_boilerplate(element: str, attributes: str) -> bool:
     """Whether class, id or role of an element say that it holds no main text."""
-    names = _LAYOUT_STATE.sub(" ", " ".join("".join(x) for x in _NAMES.findall(attributes)).replace("_", "-"))
-    if element in _ARTICLE or _NAMED_MAIN.search(names):
-        names = _LAYOUT.sub(" ", names)
-    return bool(_NAMED_AROUND.search(names))
+    names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower().replace("_", "-").split()
+    if element in _ARTICLE or any(_NAMED_MAIN.fullmatch(x) for x in names):
+        names = [x for x in names if not _LAYOUT.fullmatch(x)]
+    return any(not BOILERPLATE_NAMES.isdisjoint(parts) and parts <= BOILERPLATE_NAMES | NAME_PARTS for parts in (set(x.split("-")) for x in names))
 
 
 @dataclass
@@ -110,10 +114,93 @@ class Block:
     in_boilerplate: bool
 
 
+def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
+    """Texts as ("", "", text), and tags as (slash or "", name, attributes); comments and scripts are left out.
+
+    The page is read once from start to end. A quote opens a value only after an
+    equals sign, and one that is never closed is an ordinary character.
+    """
+    at, size = 0, len(page)
+    unclosed: set[str] = set()  # characters that don't occur from here on
+    while at < size:
+        start = page.find("<", at)
+        if start < 0 or ">" in unclosed:
+            yield "", "", page[at:]
+            return
+        if start > at:
+            yield "", "", page[at:start]
+        tag = _TAG.match(page, start)
+        if not tag:
+            if page.startswith("<!--", start):
+                end = page.find("-->", start + 4)
+                at = end + 3 if end >= 0 else size
+            elif page[start + 1 : start + 2] in ("!", "?", "/"):
+                if (end := page.find(">", start)) < 0:
+                    unclosed.add(">")
+                at = max(start, end + 1)
+            else:
+                yield "", "", "<"
+                at = start + 1
+            continue
+        end = tag.end()
+        while (stop := _TAG_STOP.search(page, end)) and (quote := stop[0]) != ">":
+            end = stop.end()
+            if quote not in unclosed and page[max(tag.end(), stop.start() - 20) : stop.start()].rstrip().endswith("="):
+                closing = page.find(quote, end)
+                if closing < 0:
+                    unclosed.add(quote)
+                else:
+                    end = closing + 1
+        if not stop:
+            unclosed.add(">")
+            at = start
+            continue
+        name, attributes, at = tag[2].lower(), page[tag.end() : stop.start()], stop.end()
+        if name in _OPAQUE and not tag[1]:
+            closing = _OPAQUE[name].search(page, at)
+            at = closing.end() if closing else size
+        elif name not in _OPAQUE:
+            yield tag[1], name, attributes
+
+
+@dataclass
+class _Aside:
+    """An element that its kind or its names call boilerplate."""
+
+    around: int  # the one around it, -1 for none
+    by_name: bool
+    in_article: bool
+    words: int = 0
+    blocks: int = 0
+    holds_article: bool = False
+
+
+def _judge(asides: list[_Aside], words: int, articles: int) -> list[bool]:
+    """Whether each of ``asides``, or one around it, is boilerplate.
+
+    A name does not count on an element with most of the page's text in several
+    blocks, unless the page has an article that it does not hold.
+    """
+    for aside in reversed(asides):  # inner ones come later
+        if aside.around >= 0:
+            outer = asides[aside.around]
+            outer.words += aside.words
+            outer.blocks += aside.blocks
+            outer.holds_article |= aside.holds_article
+    out: list[bool] = []
+    for x in asides:
+        main = x.by_name and 2 * x.words > words and x.blocks > 2 and not x.in_article and (x.holds_article or not articles)
+        out.append(not main or x.around >= 0 and out[x.around])
+    return out
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space joined."""
-    out: list[Block] = []
-    around: list[tuple[str, bool, bool]] = []  # open elements: name, article, boilerplate
+    found: list[tuple[Block, int]] = []
+    asides: list[_Aside] = []
+    around: list[tuple[str, bool, int]] = []  # open elements: name, in an article, innermost of asides
+    open_names: Counter[str] = Counter()
+    in_article, aside, articles = False, -1, 0
     text: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -123,21 +210,21 @@ def blocks(page: str) -> list[Block]:
         if joined:
             size = len(joined.split())
             links = len(html.unescape(" ".join(linked)).split())
-            out.append(Block(joined, size, min(1.0, links / size), any(x[1] for x in around), any(x[2] for x in around)))
+            found.append((Block(joined, size, min(1.0, links / size), in_article, False), aside))
+            if aside >= 0:
+                asides[aside].words += size
+                asides[aside].blocks += 1
         text.clear()
         linked.clear()
 
-    for token in _TOKENS.finditer(page):
-        name = (token[3] or "").lower()
+    for slash, name, value in _tokens(page):
         if not name:
-            if token[1] or token[0].startswith(("<!", "<?", "</")):
-                continue
-            text.append(token[0])
+            text.append(value)
             if in_link:
-                linked.append(token[0])
+                linked.append(value)
             continue
         if name == "a":
-            in_link = not token[2]
+            in_link = not slash
         if name in _INLINE:
             if name == "br":
                 text.append(" ")
@@ -145,14 +232,26 @@ def blocks(page: str) -> list[Block]:
         end_block()
         if name in _VOID or name in _LOOSE:
             continue
-        if not token[2]:
-            boilerplate = name in _AROUND or name not in ("body", "html") and _names_boilerplate(name, token[4])
-            around.append((name, name in _ARTICLE, boilerplate))
-        elif any(x[0] == name for x in around):
-            while around.pop()[0] != name:
-                pass
+        if not slash:
+            around.append((name, in_article, aside))
+            open_names[name] += 1
+            named = name not in _AROUND and name not in ("body", "html") and _names_boilerplate(name, value)
+            if named or name in _AROUND:
+                asides.append(_Aside(aside, named or name == "form", in_article))
+                aside = len(asides) - 1
+            if name in _ARTICLE:
+                in_article = True
+                articles += 1
+                if aside >= 0:
+                    asides[aside].holds_article = True
+        elif open_names[name]:
+            closed = ""
+            while closed != name:
+                closed, in_article, aside = around.pop()
+                open_names[closed] -= 1
     end_block()
-    return out
+    verdicts = _judge(asides, sum(b.words for b, _ in found), articles)
+    return [replace(b, in_boilerplate=verdicts[inner]) if inner >= 0 else b for b, inner in found]
 
 
 def features(found: list[Block]) -> np.ndarray:
