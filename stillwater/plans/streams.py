@@ -21,7 +21,7 @@ from stillwater.session import new_work_dir
 from stillwater.sinks.catalog_store import write_catalog
 from stillwater.sources import manifest
 from stillwater.sources.messages import decode_messages
-from stillwater.streaming import feeder, ingest, monitor, queries, stateful
+from stillwater.streaming import feeder, ingest, monitor, queries, stateful, triggers
 
 
 def _stream_path(data_dir: str, table: str) -> str:
@@ -117,9 +117,9 @@ def stream_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed snapshot state over the message stream; the newest revision of each station."""
     root = new_work_dir(spark, "stream-snapshots")
-    snapshots = queries.station_snapshots(queries.decoded_stream(message_source(spark, data_dir)))
-    _to_files(snapshots, root)
-    out = spark.read.schema(stateful.SNAPSHOT_DDL).parquet(f"{root}/out")
+    decoded = queries.decoded_stream(message_source(spark, data_dir))
+    _await(triggers.start_steps(decoded, triggers.snapshots, triggers.RETAINED_DDL, root, triggers.to_folders(f"{root}/out")))
+    out = read_or_empty(spark, f"{root}/out", stateful.SNAPSHOT_DDL).drop("trigger")
     return newest_revision(out, ["station_id"])
 
 
@@ -135,7 +135,7 @@ def stream_interrupt_context(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks, alerts, quarantine = running
     _await(blocks, quarantine)
     _drain(alerts)
-    out = spark.read.schema(stateful.BLOCK_DDL).option("basePath", paths.blocks).orc(paths.blocks)
+    out = read_or_empty(spark, paths.blocks, stateful.BLOCK_DDL, "orc").drop("trigger")
     final = newest_revision(out, ["station_id", "event_time", "seq"])
     return final.select(
         "station_id", "event_time", "seq", "interrupted", "context_time", "context_seq", "op", "revision"
@@ -145,16 +145,18 @@ def stream_interrupt_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transition upserts and retractions over the message stream; the newest row per transition."""
     root = new_work_dir(spark, "stream-corrections")
-    _to_files(queries.transition_changes(queries.decoded_stream(message_source(spark, data_dir))), root)
-    out = spark.read.schema(stateful.TRANSITION_DDL).parquet(f"{root}/out")
+    reports = triggers.without_resent(queries.decoded_stream(message_source(spark, data_dir)))
+    _await(triggers.start_steps(reports, triggers.transition_changes, triggers.RETAINED_DDL, root, triggers.to_folders(f"{root}/out")))
+    out = read_or_empty(spark, f"{root}/out", stateful.TRANSITION_DDL).drop("trigger")
     return newest_revision(out, ["station_id", "event_time", "seq", "channel", "kind"])
 
 
 def stream_active_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constant-size active-set state over the message stream; the last accepted report per station."""
     root = new_work_dir(spark, "stream-active")
-    _to_files(queries.active_sets(queries.decoded_stream(message_source(spark, data_dir))), root)
-    out = spark.read.schema(stateful.ACTIVE_DDL).parquet(f"{root}/out")
+    decoded = queries.decoded_stream(message_source(spark, data_dir))
+    _await(triggers.start_steps(decoded, triggers.active_sets, triggers.ACTIVE_DDL, root, triggers.to_folders(f"{root}/out")))
+    out = read_or_empty(spark, f"{root}/out", stateful.ACTIVE_DDL)
     return newest_revision(out, ["station_id"]).select("station_id", "event_time", "seq", "active")
 
 
@@ -172,9 +174,8 @@ def _alerts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     paths = monitor.MonitorPaths(new_work_dir(spark, f"alerts-{kind}"))
     _drain(monitor.start_alert_query(message_source(spark, data_dir), paths))
     path = paths.interrupt_alerts if kind == "interrupted" else paths.recovery_alerts
-    schema = stateful.SNAPSHOT_DDL + ", alert string, batch_id bigint"
-    out = read_or_empty(spark, path, schema)
-    final = newest_revision(out.drop("batch_id"), ["station_id"])
+    out = read_or_empty(spark, path, stateful.SNAPSHOT_DDL + ", alert string").drop("trigger")
+    final = newest_revision(out, ["station_id"])
     return final.drop("revision")
 
 

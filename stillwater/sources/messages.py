@@ -51,9 +51,12 @@ def _number(v: Column) -> Column:
 
 def _with_payload(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _PAYLOAD_SCHEMA)
-    df = messages.withColumn("_all", F.when(F.is_valid_utf8(text), parsed))
-    df = df.withColumn("_p", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
+    # The parser stops where the array ends. The null behind the payload tells whether
+    # that is its own end or one within the payload, which then holds more than an object.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), _PAYLOAD_SCHEMA)
+    df = messages.withColumn("_all", F.when(F.is_valid_utf8(text) & text.rlike(r"\}\s*$"), parsed))
+    alone = (F.size("_all") == 2) & F.get("_all", F.lit(1)).isNull()
+    df = df.withColumn("_p", F.when(alone, F.get("_all", F.lit(0)))).drop("_all")
     p = {f: F.col(f"_p.{f}") for f in _PAYLOAD_FIELDS}
     time_text = F.try_variant_get(p["event_time"], "$", "string")
     event_time = F.when(time_text.rlike(_ZONED_TIME), F.try_to_timestamp(time_text))

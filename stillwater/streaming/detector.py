@@ -202,47 +202,5 @@ def blocks(r: Reports, evicted: bool, block_size: int = BLOCK_SIZE) -> dict[tupl
     return out
 
 
-def transitions_by_report(r: Reports, evicted: bool) -> dict[tuple[int, int], set | None]:
-    """{report: {(channel, kind)}} of reports with transitions; None when the predecessor was forgotten."""
-    inter, rec = transition_masks(r)
-    out: dict[tuple[int, int], set | None] = {}
-    asked = (inter | rec).any(axis=1)
-    asked[:1] |= evicted
-    for k in np.flatnonzero(asked).tolist():
-        if k == 0 and evicted:
-            out[r.key(k)] = None
-            continue
-        out[r.key(k)] = {(c, "interrupt") for c in channel_list(inter[k])} | {
-            (c, "recovery") for c in channel_list(rec[k])
-        }
-    return out
-
-
-def snapshot_rows(station: str, r: Reports, revision: int, block_size: int = BLOCK_SIZE) -> pd.DataFrame:
-    """The snapshot of the newest 3N-2 reports, recency 1 = newest, flags on 1..N-1."""
-    view, _ = tail(r, history_depth(block_size))
-    n = len(view)
-    inter, rec = transition_masks(view)
-    rows = []
-    for k in range(n - 1, -1, -1):
-        recency = n - k
-        flagged = recency <= block_size - 1 and k > 0
-        row = {
-            "station_id": station,
-            "event_time": pd.Timestamp(int(view.times[k]) * 1000, tz="UTC"),
-            "line_length": view.lengths[k],
-            "seq": int(view.seqs[k]),
-        }
-        for i, c in enumerate(CHANNELS):
-            v = view.values[k, i]
-            row[c] = None if np.isnan(v) else float(v)
-        row["recency"] = recency
-        row["interrupted"] = channel_list(inter[k]) if flagged else []
-        row["recovered"] = channel_list(rec[k]) if flagged else []
-        row["revision"] = revision
-        rows.append(row)
-    return pd.DataFrame(rows)
-
-
 def micros_to_ts(us: int) -> pd.Timestamp:
     return pd.Timestamp(int(us) * 1000, tz="UTC")

@@ -64,35 +64,12 @@ def _keyed(decoded: DataFrame, func, out_ddl: str, state_ddl: str, timeout=Group
     return decoded.groupBy("station_id").applyInPandasWithState(func, out_ddl, state_ddl, "append", timeout)
 
 
-def station_snapshots(decoded: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Whole snapshot of every station with input, per trigger, with a rising revision."""
-    func = functools.partial(stateful.snapshot_updates, block_size=block_size)
-    return _keyed(decoded, func, stateful.SNAPSHOT_DDL, stateful.det.STATE_SCHEMA)
-
-
-def interrupt_block_changes(decoded: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Context block changes: upsert, retract and too_late rows with a rising revision."""
-    func = functools.partial(stateful.block_updates, block_size=block_size)
-    return _keyed(decoded, func, stateful.BLOCK_DDL, stateful.det.STATE_SCHEMA)
-
-
 def live_blocks(decoded: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Context block changes of topics followed in offset order, and late reports, told apart by ``kind``."""
     func = functools.partial(stateful.live_block_updates, block_size=block_size)
     return _keyed(decoded, func, stateful.LIVE_DDL, stateful.det.STATE_SCHEMA)
 
 
-def transition_changes(decoded: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Interrupt and recovery rows as upserts, and retractions when a late report cancels one."""
-    func = functools.partial(stateful.transition_updates, block_size=block_size)
-    return _keyed(decoded, func, stateful.TRANSITION_DDL, stateful.det.STATE_SCHEMA)
-
-
-def active_sets(decoded: DataFrame) -> DataFrame:
-    """Last accepted report and silent channels per station, constant state per station."""
-    return _keyed(decoded, stateful.active_updates, stateful.ACTIVE_DDL, stateful.ACTIVE_STATE_DDL)
-
-
 def latest_reports(decoded: DataFrame) -> DataFrame:
     """Streaming aggregation of each station's newest report (update output mode)."""
     return latest_report(decoded.select(*OBSERVATION_COLUMNS))

@@ -81,6 +81,8 @@ def test_damaged_payloads_get_their_reason(spark):
     cases = [
         (None, "null_value"),
         (b"", "not_json"),
+        *[(json.dumps(good).encode() + more, "not_json") for more in (b"] xx", b"],[1", b', {"a": 1}', b'], {"a": 1}', b",null]", b" x")],
+        (json.dumps(good).encode() + b" \n", None),
         (b"\x01\x02" + json.dumps(good).encode(), "not_json"),
         (json.dumps(good).encode()[:30], "not_json"),
         (b"\xff\xfe{}", "not_json"),

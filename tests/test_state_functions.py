@@ -7,7 +7,6 @@ from datetime import datetime, timedelta, timezone
 import pandas as pd
 
 from stillwater.schema import CHANNELS
-from stillwater.streaming import stateful
 
 T0 = datetime(2026, 9, 1, tzinfo=timezone.utc)
 
@@ -48,62 +47,6 @@ def frame(reports):
     return [pd.DataFrame(rows)]
 
 
-def run(fn, state, reports):
-    """What a trigger emits; an empty frame where it emits nothing."""
-    frames = list(fn(("ABCD1",), iter(frame(reports)), state))
-    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-
-
-def test_late_report_moves_the_interrupt_and_retracts_the_old_block():
-    state = FakeState()
-    first = run(stateful.block_updates, state, [(0, 1, ()), (20, 3, ("wind_direction",))])
-    assert list(first["op"]) == ["upsert"] and first["event_time"][0] == pd.Timestamp(T0 + timedelta(minutes=20))
-    second = run(stateful.block_updates, state, [(10, 2, ("wind_direction",))])
-    ops = {(r.event_time, r.op) for r in second.itertuples()}
-    assert ops == {(pd.Timestamp(T0 + timedelta(minutes=10)), "upsert"), (pd.Timestamp(T0 + timedelta(minutes=20)), "retract")}
-    assert set(second["revision"]) == {first["revision"][0] + 1}
-
-
-def test_unrelated_input_re_emits_nothing():
-    state = FakeState()
-    run(stateful.block_updates, state, [(0, 1, ()), (10, 2, ("tide",))])
-    again = run(stateful.block_updates, state, [(20, 3, ("tide",)), (30, 4, ("tide",))])
-    assert again.empty
-
-
-def test_reports_older_than_forgotten_history_are_too_late():
-    state = FakeState()
-    run(stateful.block_updates, state, [(k, k + 1, ()) for k in range(60)])
-    assert len(state.value[0]) == 46
-    late = run(stateful.block_updates, state, [(5, 1000, ("tide",))])
-    assert list(late["op"]) == ["too_late"]
-
-
-def test_a_retried_send_of_a_forgotten_report_does_not_hide_its_block():
-    state = FakeState()
-    stored = run(stateful.block_updates, state, [(0, 1, ()), (1, 2, ("tide",))])
-    run(stateful.block_updates, state, [(k, k + 1, ()) for k in range(2, 72)])
-    late = run(stateful.block_updates, state, [(1, 2, ("tide",))])
-    assert list(late["op"]) == ["too_late"] and late["revision"][0] < stored["revision"][0]
-    assert run(stateful.block_updates, state, [(5, 900, ())]).empty
-
-
-def test_snapshot_state_never_exceeds_46_reports():
-    state = FakeState()
-    for start in range(0, 200, 40):
-        out = run(stateful.snapshot_updates, state, [(k, k + 1, ()) for k in range(start, start + 40)])
-        assert len(out) <= 46 and len(state.value[0]) <= 46
-
-
-def test_active_set_ignores_reports_older_than_the_last_accepted_one():
-    state = FakeState()
-    frames = frame([(0, 1, ()), (20, 3, ("wind_speed",)), (10, 2, ("wind_direction",))])
-    frames[0]["published_at"] = [T0, T0 + timedelta(seconds=1), T0 + timedelta(seconds=2)]
-    frames[0]["topic"], frames[0]["partition"], frames[0]["offset"] = "ABCD1-TXT", 0, [0, 1, 2]
-    out = pd.concat(list(stateful.active_updates(("ABCD1",), iter(frames), state)))
-    assert list(out["active"]) == [["wind_speed"]] and out["seq"].iloc[0] == 3
-
-
 def test_idle_station_state_is_evicted_with_one_expired_row():
     from stillwater.streaming import queries
 

@@ -15,7 +15,7 @@ from stillwater.plans.streams import newest_revision
 from stillwater.plans.tables import read_table
 from stillwater.schema import CHANNELS, OBSERVATION_COLUMNS
 from stillwater.sources import messages as msg
-from stillwater.streaming import queries
+from stillwater.streaming import queries, triggers
 
 PIECES = 4
 
@@ -55,6 +55,22 @@ def _run(df, out: str, checkpoint: str) -> None:
     assert q.exception() is None
 
 
+def _one_file(log, number: int) -> str:
+    path = os.path.join(tempfile.mkdtemp(prefix="stream-staging-", dir="/tmp"), f"part-{number:03d}.parquet")
+    log.to_parquet(path, index=False, coerce_timestamps="us")
+    return path
+
+
+def _steps(messages, step, work: str) -> None:
+    decoded = queries.decoded_stream(messages)
+    if step in (triggers.block_changes, triggers.transition_changes):
+        decoded = triggers.without_resent(decoded)
+    ddl = triggers.ACTIVE_DDL if step is triggers.active_sets else triggers.RETAINED_DDL
+    q = triggers.start_steps(decoded, step, ddl, f"{work}/cp", triggers.to_folders(f"{work}/out"))
+    q.awaitTermination()
+    assert q.exception() is None
+
+
 def _batch_reports(spark, data_dir):
     decoded = msg.decode_messages(read_table(spark, data_dir, "messages"))
     return merge.merge_observations(decoded.select(*OBSERVATION_COLUMNS))
@@ -73,8 +89,8 @@ def split_log(spark, odd_dir):
 
 def test_snapshots_equal_batch(spark, odd_dir, split_log):
     work = tempfile.mkdtemp(prefix="snap-", dir="/tmp")
-    _run(queries.station_snapshots(queries.decoded_stream(_source(spark, split_log))), f"{work}/out", f"{work}/cp")
-    out = spark.read.parquet(f"{work}/out")
+    _steps(_source(spark, split_log), triggers.snapshots, work)
+    out = spark.read.parquet(f"{work}/out").drop("trigger")
     revisions = out.groupBy("station_id").agg(F.countDistinct("revision").alias("n"))
     assert revisions.filter("n > 1").count() > 0, "expected stations updated over several triggers"
     assert out.groupBy("station_id", "revision").count().filter("count > 46").count() == 0
@@ -86,8 +102,8 @@ def test_snapshots_equal_batch(spark, odd_dir, split_log):
 
 def test_blocks_equal_replay(spark, odd_dir, split_log):
     work = tempfile.mkdtemp(prefix="blocks-", dir="/tmp")
-    _run(queries.interrupt_block_changes(queries.decoded_stream(_source(spark, split_log))), f"{work}/out", f"{work}/cp")
-    final = newest_revision(spark.read.parquet(f"{work}/out"), ["station_id", "event_time", "seq"])
+    _steps(_source(spark, split_log), triggers.block_changes, work)
+    final = newest_revision(spark.read.parquet(f"{work}/out").drop("trigger"), ["station_id", "event_time", "seq"])
     cols = ["station_id", "event_time", "seq", "interrupted", "context_time", "context_seq"]
     want = context.interrupt_context(_batch_reports(spark, odd_dir))
     upserts = set(_rows(final.filter("op = 'upsert'"), cols))
@@ -100,8 +116,8 @@ def test_blocks_equal_replay(spark, odd_dir, split_log):
 
 def test_corrections_equal_batch_transitions(spark, odd_dir, split_log):
     work = tempfile.mkdtemp(prefix="corr-", dir="/tmp")
-    _run(queries.transition_changes(queries.decoded_stream(_source(spark, split_log))), f"{work}/out", f"{work}/cp")
-    final = newest_revision(spark.read.parquet(f"{work}/out"), ["station_id", "event_time", "seq", "channel", "kind"])
+    _steps(_source(spark, split_log), triggers.transition_changes, work)
+    final = newest_revision(spark.read.parquet(f"{work}/out").drop("trigger"), ["station_id", "event_time", "seq", "channel", "kind"])
     reports = _batch_reports(spark, odd_dir)
     want = transitions.channel_interrupts(reports).withColumn("kind", F.lit("interrupt")).unionByName(
         transitions.channel_recoveries(reports).withColumn("kind", F.lit("recovery"))
@@ -117,15 +133,15 @@ def test_corrections_equal_batch_transitions(spark, odd_dir, split_log):
 def _late_stations(spark, folder) -> set[str]:
     """Stations with a report that arrived after older history was already forgotten."""
     work = tempfile.mkdtemp(prefix="late-", dir="/tmp")
-    _run(queries.interrupt_block_changes(queries.decoded_stream(_source(spark, folder))), f"{work}/out", f"{work}/cp")
+    _steps(_source(spark, folder), triggers.block_changes, work)
     late = spark.read.parquet(f"{work}/out").filter("op = 'too_late'").select("station_id").distinct()
     return {r.station_id for r in late.collect()}
 
 
 def test_active_sets_follow_arrival_order(spark, odd_dir, split_log):
     work = tempfile.mkdtemp(prefix="active-", dir="/tmp")
-    _run(queries.active_sets(queries.decoded_stream(_source(spark, split_log))), f"{work}/out", f"{work}/cp")
-    final = newest_revision(spark.read.parquet(f"{work}/out"), ["station_id"])
+    _steps(_source(spark, split_log), triggers.active_sets, work)
+    final = newest_revision(spark.read.parquet(f"{work}/out").drop("trigger"), ["station_id"])
     decoded = msg.decode_messages(read_table(spark, odd_dir, "messages")).toPandas()
     decoded = decoded.sort_values(["published_at", "topic", "partition", "offset"], kind="stable")
     want = []
@@ -149,10 +165,10 @@ def test_restart_resumes_without_loss_or_repeats(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
     _deliver(pieces[:2], folder, 0)
     work = tempfile.mkdtemp(prefix="restart-", dir="/tmp")
-    _run(queries.station_snapshots(queries.decoded_stream(_source(spark, folder))), f"{work}/out", f"{work}/cp")
+    _steps(_source(spark, folder), triggers.snapshots, work)
     _deliver(pieces[2:], folder, 2)
-    _run(queries.station_snapshots(queries.decoded_stream(_source(spark, folder))), f"{work}/out", f"{work}/cp")
-    final = newest_revision(spark.read.parquet(f"{work}/out"), ["station_id"])
+    _steps(_source(spark, folder), triggers.snapshots, work)
+    final = newest_revision(spark.read.parquet(f"{work}/out").drop("trigger"), ["station_id"])
     cols = [*OBSERVATION_COLUMNS, "recency", "interrupted", "recovered"]
     want = snapshot.station_snapshot(_batch_reports(spark, odd_dir))
     assert _rows(final, cols) == _rows(want, cols)
@@ -168,7 +184,7 @@ def test_latest_report_stream(spark, odd_dir, split_log):
     q = latest.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{work}/cp")
     q = q.trigger(availableNow=True).start()
     q.awaitTermination()
-    final = newest_revision(spark.read.parquet(f"{work}/out"), ["station_id"], order="batch_id")
+    final = newest_revision(spark.read.parquet(f"{work}/out").drop("trigger"), ["station_id"], order="batch_id")
     decoded = msg.decode_messages(read_table(spark, odd_dir, "messages"))
     want = arrival.latest_report(decoded.select(*OBSERVATION_COLUMNS))
     assert _rows(final, list(OBSERVATION_COLUMNS)) == _rows(want, list(OBSERVATION_COLUMNS))
@@ -210,6 +226,20 @@ def test_compacted_monitor_blocks_equal_the_current_view(spark, small_dir):
     assert compacted.filter("op != 'upsert'").count() == 0
 
 
+def test_reports_sent_again_change_nothing_in_triggers_of_any_size(spark, small_dir):
+    pieces = _split_log(spark, small_dir, pieces=2)
+    views = []
+    for arrivals in ([pieces], [[p] for p in [*pieces, pieces[0]]]):
+        folder, work = (tempfile.mkdtemp(prefix="resent-", dir="/tmp") for _ in range(2))
+        for i, arrived in enumerate(arrivals):
+            log = spark.read.parquet(*arrived).toPandas()
+            _deliver([_one_file(log, i)], folder, i)
+        _steps(_source(spark, folder), triggers.block_changes, work)
+        final = newest_revision(spark.read.parquet(f"{work}/out").drop("trigger"), ["station_id", "event_time", "seq"])
+        views.append(_rows(final, ["station_id", "event_time", "seq", "interrupted", "context_time", "context_seq", "op"]))
+    assert [r for r in views[1] if r[-1] == "upsert"] == views[0]
+
+
 def _folder_with_log(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
     _deliver(_split_log(spark, data_dir, pieces=2), folder, 0)
@@ -262,9 +292,9 @@ def test_block_stream_meets_its_arrival_guarantee(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
     _deliver(pieces, folder, 0)
     work = tempfile.mkdtemp(prefix="law-", dir="/tmp")
-    _run(queries.interrupt_block_changes(queries.decoded_stream(_source(spark, folder))), f"{work}/out", f"{work}/cp")
+    _steps(_source(spark, folder), triggers.block_changes, work)
     final = {(r.station_id, r.event_time, r.seq): r
-             for r in newest_revision(spark.read.parquet(f"{work}/out"), ["station_id", "event_time", "seq"]).collect()}
+             for r in newest_revision(spark.read.parquet(f"{work}/out").drop("trigger"), ["station_id", "event_time", "seq"]).collect()}
 
     # Trigger in which each distinct report first arrived (pieces are triggers, in order).
     first_trigger = {}
@@ -308,8 +338,8 @@ def test_correction_stream_meets_its_arrival_guarantee(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
     _deliver(pieces, folder, 0)
     work = tempfile.mkdtemp(prefix="law-", dir="/tmp")
-    _run(queries.transition_changes(queries.decoded_stream(_source(spark, folder))), f"{work}/out", f"{work}/cp")
-    rows = newest_revision(spark.read.parquet(f"{work}/out"), ["station_id", "event_time", "seq", "channel", "kind"])
+    _steps(_source(spark, folder), triggers.transition_changes, work)
+    rows = newest_revision(spark.read.parquet(f"{work}/out").drop("trigger"), ["station_id", "event_time", "seq", "channel", "kind"])
     upserts = {}
     for r in rows.filter("op = 'upsert'").collect():
         upserts.setdefault((r.station_id, r.event_time, r.seq), set()).add((r.channel, r.kind))
