@@ -3,12 +3,15 @@
     python -m stillwater list
     python -m stillwater run channel_interrupts /data/tables /data/out/interrupts [--master local[*]]
 
+    python -m stillwater feeder /data/landing /shared/feeder --once
     python -m stillwater monitor /shared/stage/manifest /shared/monitor --brokers host:9092
+    python -m stillwater feeder /data/landing /shared/feeder --once
     python -m stillwater monitor /shared/stage/manifest /shared/monitor --log /shared/feeder/messages --once
 
 A job's result is written as Parquet to the output folder (which must not exist).
-The monitor subscribes to the feeds of a staged manifest, on a message queue or in
-a stored log, and goes on where it stopped when it is started again.
+The feeder appends the reports of new downloads below a folder to a stored log of the
+station topics. The monitor subscribes to the feeds of a staged manifest, on a message queue or in
+a stored log. Both go on where they stopped when they are started again.
 On a cluster, submit this module with spark-submit and set spark.checkpoint.dir.
 """
 
@@ -18,9 +21,9 @@ import argparse
 import inspect
 import sys
 
-from stillwater.plans import catalog, detection, ingest, jobs, streams, transport
+from stillwater.plans import catalog, detection, ingest, jobs, network, streams, transport
 
-MODULES = (ingest, detection, transport, catalog, jobs, streams)
+MODULES = (ingest, detection, transport, catalog, jobs, streams, network)
 
 
 def named_jobs() -> dict:
@@ -65,7 +68,24 @@ def run_monitor(args: argparse.Namespace) -> int:
         monitor.start_alert_query(messages(), paths, every),
         monitor.start_quarantine_query(messages(), paths, every),
     ]
-    if not args.once:
+    return _wait(spark, running, args.once)
+
+
+def run_feeder(args: argparse.Namespace) -> int:
+    """Starts the feeder over downloaded text files and waits as the monitor does."""
+    from stillwater.functions.frames import read_or_empty
+    from stillwater.schema import MESSAGE_SCHEMA
+    from stillwater.streaming import feeder, ingest
+
+    spark = _session(args.master)
+    sent = read_or_empty(spark, args.log, MESSAGE_SCHEMA) if args.log else spark.createDataFrame([], MESSAGE_SCHEMA)
+    every = None if args.once else args.every
+    running = feeder.start_feeder(lambda: ingest.landed_text_stream(spark, args.landing), sent, args.out_dir, every)
+    return _wait(spark, running, args.once)
+
+
+def _wait(spark, running, once: bool) -> int:
+    if not once:
         spark.streams.awaitAnyTermination()
     for query in running:
         query.awaitTermination()
@@ -89,7 +109,16 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--log", help="stored message log to follow")
     watch.add_argument("--once", action="store_true", help="stop after the messages that are there")
     watch.add_argument("--master", default=None)
+    feed = sub.add_parser("feeder", help="append the reports of new downloads to the station topics")
+    feed.add_argument("landing", help="folder that downloads land in")
+    feed.add_argument("out_dir", help="folder for the topics' messages, rejected lines and checkpoints")
+    feed.add_argument("--log", help="stored message log whose reports are sent already")
+    feed.add_argument("--every", default="1 minute", help="how often to look for downloads")
+    feed.add_argument("--once", action="store_true", help="stop after the downloads that are there")
+    feed.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "feeder":
+        return run_feeder(args)
     if args.command == "monitor":
         return run_monitor(args)
 

@@ -21,14 +21,15 @@ def merged_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_observations(feed_text.read_observations(read_table(spark, data_dir, "feed_lines")))
 
 
-def shared_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct file reports written once to the checkpoint folder.
+def shared_file_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct file reports, or only these ``columns`` of them, written once to the checkpoint folder.
 
     For jobs that read the reports in branches with different column needs
     (a per-day summary beside a window, say): Spark would otherwise parse and
     merge the raw lines once per branch.
     """
-    return materialize(merged_file_reports(spark, data_dir))
+    merged = merged_file_reports(spark, data_dir)
+    return materialize(merged.select(*columns) if columns else merged)
 
 
 def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's position (oldest first) and recency (newest first) in its station."""
-    return merge.order_observations(shared_file_reports(spark, data_dir))
+    return merge.order_observations(shared_file_reports(spark, data_dir, "station_id", "event_time", "seq"))
 
 
 def channel_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +54,17 @@ def channel_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_interrupts(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every report, the channels missing now that reported earlier at the station."""
-    return transitions.active_interrupts(shared_file_reports(spark, data_dir))
+    return transitions.active_interrupts(shared_file_reports(spark, data_dir, *transitions.TRANSITION_BASE))
 
 
 def channel_outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interrupt paired with the channel's next recovery (open spans included)."""
-    return transitions.channel_outage_spans(shared_file_reports(spark, data_dir))
+    return transitions.channel_outage_spans(shared_file_reports(spark, data_dir, *transitions.TRANSITION_BASE))
 
 
 def channel_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and channel: interrupts, recoveries, first and last interrupt, down at the end."""
-    return transitions.channel_transition_counts(shared_file_reports(spark, data_dir))
+    return transitions.channel_transition_counts(shared_file_reports(spark, data_dir, *transitions.TRANSITION_BASE))
 
 
 def station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +119,12 @@ def report_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_outage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station health from the file reports: outage counts, lost reports, channels down now."""
-    return profile.station_outage_summary(transitions.channel_outage_spans(shared_file_reports(spark, data_dir)))
+    return profile.station_outage_summary(transitions.channel_outage_spans(shared_file_reports(spark, data_dir, *transitions.TRANSITION_BASE)))
 
 
 def station_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in which a station sent nothing for more than three usual report intervals."""
-    return profile.station_silences(shared_file_reports(spark, data_dir))
+    return profile.station_silences(shared_file_reports(spark, data_dir, "station_id", "event_time"))
 
 
 def channels_silent_together(spark: SparkSession, data_dir: str) -> DataFrame:
