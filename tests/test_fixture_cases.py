@@ -1,6 +1,7 @@
 """Small hand-built inputs with known answers: parsing, detection edge cases and the catalog.
 
-All station lines, ids and catalog rows here are made up for the tests.
+The station lines follow the public format of buoy text files, one of them with the readings of a
+real report; ids and catalog rows are made up for the tests.
 """
 
 from __future__ import annotations
