@@ -158,9 +158,10 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, key: int = 20_260) -> DataFrame:
-    """The documents' token ids as sequences of 1,024 in the training order of ``key``, with shard and place."""
-    docs = _table(spark, data_dir, "documents", "doc_id", "text")
-    return training_order.in_training_order(training_order.token_sequences(docs, _ranks(tokenizer_dir)), key)
+    """The documents' token ids in sequences of 1,024, read back from shards in the training order of ``key``."""
+    docs, path = _table(spark, data_dir, "documents", "doc_id", "text"), new_work_dir(spark, "training-order")
+    training_order.write_shards(training_order.token_sequences(docs, _ranks(tokenizer_dir)), path, key)
+    return training_order.read_from(spark, path)
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
