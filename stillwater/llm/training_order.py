@@ -154,7 +154,10 @@ def read_from(
         files = files.withColumn("shard", F.lit(0))
     kind = record_type(length)
     at = F.sequence(F.lit(0), (F.col("length") / kind.itemsize).cast("int") - 1)
-    records = F.transform(at, lambda i: F.substring("content", i * kind.itemsize + 1, F.lit(kind.itemsize)))
+    # As an element, the content is handed on by reference; as a column, it would be copied for every record.
+    records = F.transform(
+        F.array("content"), lambda content: F.transform(at, lambda i: F.substring(content, i * kind.itemsize + 1, F.lit(kind.itemsize)))
+    )[0]
     rows = files.where(F.col("shard") >= slot // shard_sequences).select(
         F.col("shard").cast("bigint").alias("shard"), F.posexplode(records).alias("place", "record")
     )
