@@ -127,3 +127,17 @@ def test_channels_silent_together(spark, small_dir):
                 counts = len(both), len({k[0] for k in both}), len(silent[a]), len(silent[b])
                 want.add((a, b, *counts, len(both) / len(silent[a] | silent[b])))
     assert {tuple(r) for r in profile.channels_silent_together(reports).collect()} == want
+
+
+def test_ingest_state_does_not_grow_with_stations_and_days(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "BUCKETS", 3)
+    lines = read_table(spark, small_dir, "feed_lines")
+    lines.write.parquet(f"{tmp_path}/feed_lines")
+    fresh = ingest.new_reports(spark.readStream.schema(FEED_LINE_SCHEMA).parquet(f"{tmp_path}/feed_lines"))
+    query = fresh.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/cp")
+    query = query.trigger(availableNow=True).start(f"{tmp_path}/out")
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 3
+    readings = ["station_id", "event_time", *CHANNELS]
+    passed = spark.read.parquet(f"{tmp_path}/out")
+    assert passed.count() == feed_text.read_observations(lines).select(*readings).distinct().count()
