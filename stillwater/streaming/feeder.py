@@ -94,6 +94,6 @@ def start_feeder(lines_factory, log: DataFrame, root: str, processing_time: str
 
 def fed_catalog(catalog: DataFrame, messages: DataFrame) -> DataFrame:
     """The catalog with text feed status LIVE for each station that has messages of the feeder."""
-    fed = decode_messages(messages).select("station_id", F.lit("TXT").alias("feed")).distinct()
+    fed = messages.select(F.decode("key", "UTF-8").alias("station_id"), F.lit("TXT").alias("feed")).distinct()
     known = fed.join(catalog.select("station_id"), "station_id", "left_semi")
     return cat.set_feed_status(catalog, known, "LIVE")
