@@ -175,6 +175,32 @@ def transition_masks(r: Reports) -> tuple[np.ndarray, np.ndarray]:
     return inter, rec
 
 
+def snapshot_rows(station: str, r: Reports, revision: int, block_size: int = BLOCK_SIZE) -> pd.DataFrame:
+    """The snapshot of the newest 3N-2 reports, recency 1 = newest, flags on 1..N-1."""
+    view, _ = tail(r, history_depth(block_size))
+    n = len(view)
+    inter, rec = transition_masks(view)
+    rows = []
+    for k in range(n - 1, -1, -1):
+        recency = n - k
+        flagged = recency <= block_size - 1 and k > 0
+        row = {
+            "station_id": station,
+            "event_time": pd.Timestamp(int(view.times[k]) * 1000, tz="UTC"),
+            "line_length": view.lengths[k],
+            "seq": int(view.seqs[k]),
+        }
+        for i, c in enumerate(CHANNELS):
+            v = view.values[k, i]
+            row[c] = None if np.isnan(v) else float(v)
+        row["recency"] = recency
+        row["interrupted"] = channel_list(inter[k]) if flagged else []
+        row["recovered"] = channel_list(rec[k]) if flagged else []
+        row["revision"] = revision
+        rows.append(row)
+    return pd.DataFrame(rows)
+
+
 UNKNOWN = ("unknown",)
 
 
