@@ -148,12 +148,11 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its loss a word under models of good documents and of all, and the difference (lower: more like good ones)."""
-    good = _table(spark, data_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    good = _table(spark, data_dir, "labels", "doc_id", "quality").where("quality = 1").select("doc_id").distinct()
     docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    losses = lm_scoring.add_losses(docs, lm_scoring.count_pairs(docs, good)).drop("text")
     # Labels grow with the corpus, so they are merged and not broadcast, at every size.
-    models = lm_scoring.count_pairs(docs.join(good.hint("merge"), "doc_id", "left"), "good")
-    # The texts are scored where they are read; only the losses meet the labels.
-    losses = lm_scoring.add_losses(docs, models).drop("text").join(good.hint("merge"), "doc_id", "left")
+    losses = losses.join(good.withColumn("good", F.lit(True)).hint("merge"), "doc_id", "left")
     return losses.select("doc_id", *lm_scoring.compared(F.col("good")))
 
 
