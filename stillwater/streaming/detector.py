@@ -99,7 +99,7 @@ def from_frames(frames: Iterator[pd.DataFrame]) -> tuple[Reports, pd.DataFrame]:
     pdf = pd.concat(list(frames), ignore_index=True)
     times = pd.to_datetime(pdf["event_time"], utc=True).astype("int64").to_numpy() // 1000
     values = pdf[list(CHANNELS)].astype("float64").to_numpy()
-    lengths = [None if pd.isna(x) else int(x) for x in pdf["line_length"]]
+    lengths = [None if x is None or x != x else int(x) for x in pdf["line_length"].tolist()]
     return Reports(times.astype(np.int64), pdf["seq"].astype("int64").to_numpy(), lengths, values), pdf
 
 
@@ -147,10 +147,15 @@ def admit(st: StationState, incoming: Reports) -> tuple[Reports, Reports]:
 
 def late_on_arrival(retained: Reports, incoming: Reports, depth: int) -> np.ndarray:
     """Which reports, taken in order, come after ``depth`` or more newer ones."""
-    newest = [retained.key(i) for i in range(max(0, len(retained) - depth), len(retained))]
+    times, seqs = np.append(retained.times[-depth:], incoming.times), np.append(retained.seqs[-depth:], incoming.seqs)
+    order = np.lexsort((seqs, times))
+    differs = (np.diff(times[order], prepend=times[order][:1]) != 0) | (np.diff(seqs[order], prepend=seqs[order][:1]) != 0)
+    rank = np.empty(len(order), np.int64)  # single numbers compare faster than keys
+    rank[order] = np.cumsum(differs)
+    known = len(order) - len(incoming)
+    newest = rank[:known].tolist()  # in order, so a heap
     late = np.zeros(len(incoming), bool)
-    for i in range(len(incoming)):
-        key = incoming.key(i)
+    for i, key in enumerate(rank[known:].tolist()):
         if len(newest) < depth:
             heapq.heappush(newest, key)
         elif key < newest[0]:
@@ -215,16 +220,17 @@ def blocks(r: Reports, evicted: bool, block_size: int = BLOCK_SIZE) -> dict[tupl
     out: dict[tuple[int, int], tuple] = {}
     asked = inter.any(axis=1)
     asked[:1] |= evicted
+    keys = list(zip(r.times.tolist(), r.seqs.tolist()))
     for k in np.flatnonzero(asked).tolist():
         names = channel_list(inter[k])
         if evicted and k < block_size - 1:
             if k == 0 or names:
-                out[r.key(k)] = UNKNOWN
+                out[keys[k]] = UNKNOWN
             continue
         if names:
             lo = max(0, k - block_size + 1)
-            ctx = tuple(r.key(j) for j in range(k, lo - 1, -1))
-            out[r.key(k)] = ("block", tuple(names), ctx)
+            ctx = tuple(reversed(keys[lo : k + 1]))
+            out[keys[k]] = ("block", tuple(names), ctx)
     return out
 
 

@@ -72,3 +72,18 @@ def test_blocks_match_brute_force_without_eviction(rows):
            for i in range(len(r))]
     want = {(t, q): (tuple(i), tuple(zip(ct, cs))) for _, t, q, i, ct, cs in bf.context_blocks(obs)}
     assert got == want
+
+
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 3)), max_size=60), st.integers(1, 5))
+def test_late_reports_come_after_enough_newer_ones(keys, depth):
+    """Also where the first of them came in an earlier trigger."""
+    def reports(some):
+        times, seqs = (np.array([k[i] for k in some], np.int64) for i in (0, 1))
+        return det.Reports(times, seqs, [None] * len(some), np.ones((len(some), det.N_CH)))
+
+    known, came = sorted(keys[:depth]), keys[depth:]
+    want, earlier = [], list(known)
+    for key in came:
+        want.append(sum(k > key for k in earlier) >= depth)
+        earlier.append(key)
+    assert det.late_on_arrival(reports(known), reports(came), depth).tolist() == want
