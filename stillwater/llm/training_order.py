@@ -27,6 +27,8 @@ SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 8192
 # Shards that one task writes, one after the other.
 _TASK_SHARDS = 4
+# The records are shuffled in so many parts, one after the other, so that no second copy of all of them fills the disks.
+_SHUFFLES = 3
 # Stands for a null document id in a record.
 NO_ID = -(1 << 63)
 _LINE_END = "\r\n"
@@ -119,7 +121,7 @@ def write_shards(sequences: DataFrame, path: str, key: int, shard_sequences: int
     Each shard is a folder with one file, and all but the last hold ``shard_sequences``
     records. The records are first stored with a number, so that tasks run again find
     the same ones; only the sizes of the parts pass through the driver. Each task then
-    writes a range of shards. ``path`` must be new.
+    writes a range of shards, and a part of the tasks runs at a time. ``path`` must be new.
     """
     spark = sequences.sparkSession
     numbered = sequences.select("record", F.monotonically_increasing_id().alias("number"))
@@ -135,13 +137,28 @@ def write_shards(sequences: DataFrame, path: str, key: int, shard_sequences: int
     slot = permuted(first + F.col("number").bitwiseAND(F.lit((1 << 33) - 1)), total, key)
     placed = stored.select(F.col("record").cast("string").alias("record"), slot.alias("slot"))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
+    placed = placed.withColumn("task", F.floor(F.col("shard") / _TASK_SHARDS).cast("int"))
     tasks = max(1, -(-total // (shard_sequences * _TASK_SHARDS)))
-    ranged = placed.repartitionById(tasks, F.floor(F.col("shard") / _TASK_SHARDS).cast("int")).sortWithinPartitions("shard", "slot")
-    lines = ranged.select("record", "shard").write.partitionBy("shard")
-    lines.option("lineSep", _LINE_END).option("compression", "none").text(f"{path}/shards")
+    step = -(-tasks // _SHUFFLES)
+    for start in range(0, tasks, step):
+        _write_tasks(placed, start, min(start + step, tasks), f"{path}/shards")
     return total
 
 
+def _write_tasks(placed: DataFrame, start: int, end: int, path: str) -> None:
+    """Writes the shards of the tasks from ``start`` to before ``end``; the shuffled copy of their records goes at once."""
+    chosen = placed.where((F.col("task") >= start) & (F.col("task") < end))
+    ranged = chosen.repartitionById(end - start, F.col("task") - start).sortWithinPartitions("shard", "slot")
+    lines = ranged.select("record", "shard").write.mode("append").partitionBy("shard")
+    conf, setting = placed.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        lines.option("lineSep", _LINE_END).option("compression", "none").text(path)
+    finally:
+        conf.set(setting, before)
+
+
 def read_from(
     spark: SparkSession, path: str, slot: int = 0, length: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
 ) -> DataFrame:
