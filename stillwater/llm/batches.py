@@ -6,13 +6,21 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from stillwater.session import ship_package
 
-# Text handed to a function at once; what it builds per byte stays small against a worker's memory.
-SLICE_BYTES = 2_000_000
+# Text handed to a function at once; functions build some 50 bytes for each byte, and a worker keeps what it once took.
+SLICE_BYTES = 500_000
+# Rows that Spark sends to a worker at once. Both sides hold several copies of them.
+_BATCH_BYTES = 4_000_000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers and bounds the batches they get by size, however long the texts are."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
 def unused_column(df: DataFrame, name: str) -> str:
@@ -54,7 +62,7 @@ def add_from_text(
     """
     if into.lower() in {c.lower() for c in df.columns}:
         raise ValueError(f"the input already has a column {into}")
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     schema = StructType([*df.schema.fields, StructField(into, _parse_datatype_string(kind))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

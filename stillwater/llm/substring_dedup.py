@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillwater.llm.batches import add_from_text, sliced, texts_of, unused_column
+from stillwater.llm.batches import add_from_text, prepare_workers, sliced, texts_of, unused_column
 from stillwater.llm.fm_index import PassageIndex
 from stillwater.llm.words import Words, range_hashes
-from stillwater.session import ensure_checkpoint_dir, ship_package
+from stillwater.session import ensure_checkpoint_dir
 
 PASSAGE_WORDS = 35
 _ANCHOR_WORDS = 8
@@ -167,7 +167,7 @@ def find_repeated_passages(
     overlap; null means none. Repeated rows are separate documents, so all of
     their passages are repeated.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     ensure_checkpoint_dir(docs.sparkSession)
     key = unused_column(docs, "row_key")
     keyed = docs.withColumn(key, F.xxhash64(*docs.columns))

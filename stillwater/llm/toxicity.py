@@ -172,7 +172,7 @@ def _new_weights(random: np.random.Generator) -> dict[str, np.ndarray]:
     return {k: (random.normal(0, 0.3, s) * (not k.endswith("bias"))).astype(np.float32) for k, s in shapes.items()}
 
 
-def _sliced(texts: list[bytes], limit: int = SLICE_BYTES // 4):
+def _sliced(texts: list[bytes], limit: int = SLICE_BYTES):
     part, size = [], 0
     for text in texts:
         if part and size + len(text) > limit:
