@@ -132,8 +132,8 @@ def stream_interrupt_context(spark: SparkSession, data_dir: str) -> DataFrame:
         return message_source(spark, data_dir, topics)
 
     running = monitor.start_monitor(spark, source, paths, block_trigger=None)
-    blocks, alerts, quarantine = running
-    _await(blocks, quarantine)
+    decoding, blocks, alerts, quarantine = running
+    _await(decoding, blocks, quarantine)
     _drain(alerts)
     out = read_or_empty(spark, paths.blocks, stateful.BLOCK_DDL, "orc").drop("trigger")
     final = newest_revision(out, ["station_id", "event_time", "seq"])

@@ -109,6 +109,23 @@ def test_damaged_payloads_get_their_reason(spark):
     assert nan_row.wind_speed is None and nan_row.event_time.replace(tzinfo=None) == datetime(2026, 10, 28, 13, 50)
 
 
+def test_fields_of_other_types_are_read_as_far_as_they_can_be(spark):
+    # Payloads made up for the test.
+    start = '{"station_id": "ABCD1", "event_time": "2026-10-28T13:50:00Z", "seq": 7, '
+    cases = {
+        '"line_length": 78, "wind_speed": 1.5}': (78, 1.5),
+        '"line_length": "78", "wind_speed": "1.5"}': (78, 1.5),
+        '"line_length": 78, "wind_speed": "NaN"}': (78, None),
+        '"line_length": null, "wind_speed": [1.5]}': (None, None),
+        '"line_length": 78, "wind_speed": 1.5, "more": ["]"]}': (78, 1.5),
+        '"line_length": 99999999999, "wind_speed": 2}': (None, 2.0),
+    }
+    at = datetime(2026, 10, 28, tzinfo=timezone.utc)
+    rows = [(None, (start + end).encode(), "ABCD1-TXT", 0, i, at) for i, end in enumerate(cases)]
+    decoded = msg.decode_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset")
+    assert [(r.line_length, r.wind_speed) for r in decoded.collect()] == list(cases.values())
+
+
 def test_encode_then_decode_returns_the_reports(spark, small_dir):
     from stillwater.plans.detection import merged_file_reports
 

@@ -226,6 +226,46 @@ def test_compacted_monitor_blocks_equal_the_current_view(spark, small_dir):
     assert compacted.filter("op != 'upsert'").count() == 0
 
 
+def test_running_monitor_reads_and_decodes_each_message_once(spark):
+    import json
+    from datetime import datetime, timezone
+
+    from stillwater.schema import MESSAGE_SCHEMA
+    from stillwater.streaming import monitor
+
+    # Made-up reports of one station, the last one silent on a channel, and damaged payloads.
+    times = ["0001-01-01T00:00:00Z", "1850-06-01T12:00:00Z", "2026-09-01T00:00:00Z", "2026-09-01T01:00:00.123456Z"]
+    good = [json.dumps({"station_id": "TEST1", "event_time": t, "seq": i, "air_temp": 15.5 if i < 3 else None}) for i, t in enumerate(times)]
+    bad = ["{", '{"station_id": "TEST1", "seq": 9}', '{"station_id": {"a": 1}, "event_time": "x", "seq": "9"}', None]
+    at = datetime(2026, 9, 2, tzinfo=timezone.utc)
+    rows = [(None, v and bytearray(v.encode()), "TEST1-TXT", 0, i, at) for i, v in enumerate(good + bad)]
+    folder = tempfile.mkdtemp(prefix="monitor-", dir="/tmp")
+    log = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    log.write.parquet(f"{folder}/log")
+    sources = []
+
+    def source():
+        sources.append(queries.message_stream(spark, fmt="parquet", path=f"{folder}/log"))
+        return sources[-1]
+
+    paths = monitor.MonitorPaths(f"{folder}/monitor")
+    running = monitor.start_monitor(spark, source, paths, "1 second", "1 second")
+    try:
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert len(sources) == 1
+    rejected = spark.read.parquet(paths.rejected)
+    assert rejected.count() == len(bad) and rejected.exceptAll(msg.rejected_messages(log)).isEmpty()
+    stored = msg.accepted_of(spark.read.parquet(paths.messages))
+    assert stored.count() == len(good) and stored.exceptAll(msg.decode_messages(log)).isEmpty()
+    blocks = spark.read.orc(paths.blocks).select("seq", "interrupted", "context_seq", "op")
+    assert [tuple(r) for r in blocks.collect()] == [(3, ["air_temp"], [3, 2, 1, 0], "upsert")]
+    assert spark.read.parquet(paths.interrupt_alerts).count() == len(good)
+
+
 def test_reports_sent_again_change_nothing_in_triggers_of_any_size(spark, small_dir):
     pieces = _split_log(spark, small_dir, pieces=2)
     views = []
